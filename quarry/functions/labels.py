@@ -18,7 +18,7 @@ def _col(c) -> Column:
 
 def parse_date(c, formats=DEFAULT_DATE_FORMATS) -> Column:
     """First format that parses the text; NULL for empty, unknown or malformed text."""
-    return F.coalesce(*[F.try_to_date(_col(c), F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(_col(c), f) for f in formats])
 
 
 def date_reformat(c, formats=DEFAULT_DATE_FORMATS, out_format: str = "dd/MM/yyyy") -> Column:

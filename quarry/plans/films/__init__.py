@@ -1,0 +1 @@
+"""Film catalogue preparation and chart tables."""
