@@ -1,0 +1 @@
+"""Country-by-year indicator collections: import, catalog operations and analyses."""
