@@ -7,6 +7,7 @@ JOB_MODULES = [
     "quarry.plans.academic.records",
     "quarry.plans.academic.hierarchy",
     "quarry.plans.academic.approx",
+    "quarry.plans.academic.models",
     "quarry.plans.academic.quality",
     "quarry.plans.films.prepare",
     "quarry.plans.films.charts",
