@@ -13,6 +13,8 @@ JOB_MODULES = [
     "quarry.plans.films.charts",
     "quarry.plans.indicators.collections",
     "quarry.plans.indicators.analysis",
+    "quarry.streaming.enrolments",
+    "quarry.streaming.films",
 ]
 
 
