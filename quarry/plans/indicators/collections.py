@@ -45,12 +45,21 @@ CATALOG_SCHEMA = StructType([
     StructField("creation_time", TimestampType()), StructField("fetch_id", LongType()),
 ])
 
-# Stored observation; ``position`` numbers a collection's observations from 1 in stored order.
+# Stored observation; ``position`` numbers a collection's observations from 1 in stored
+# order, which is (page, pos): the page and the 0-based place in that page's array.
 OBSERVATION_SCHEMA = StructType([
     StructField("collection_id", LongType()), StructField("position", LongType()),
     StructField("country", StringType()), StructField("year", IntegerType()), StructField("value", DoubleType()),
+    StructField("page", IntegerType()), StructField("pos", IntegerType()),
 ])
 
+PAGE_SCHEMA = StructType([
+    StructField("fetch_id", LongType()), StructField("indicator_id", StringType()), StructField("page", IntegerType()),
+    StructField("pages", IntegerType()), StructField("fetched_at", TimestampType()), StructField("payload", StringType()),
+])
+
+COMMIT_SCHEMA = StructType([StructField("committed_at", TimestampType())])
+
 TOMBSTONE_SCHEMA = StructType([StructField("id", LongType())])
 
 REPORT_COLUMNS = ["indicator_id", "status", "id", "uri", "creation_time", "label", "n_observations"]
@@ -105,9 +114,17 @@ def stored_observations(pages: DataFrame, catalog: DataFrame, first_year: int =
     pages = distinct_pages(pages).join(catalog.select("fetch_id"), "fetch_id", "left_semi")
     kept = clean_observations(observation_rows(pages, keep=("fetch_id", "page")), first_year, last_year)
     stored = kept.join(catalog.select(F.col("id").alias("collection_id"), "fetch_id"), "fetch_id")
+    return number_observations(stored.select("collection_id", "country", "year", "value", "page", "pos"))
+
+
+def number_observations(rows: DataFrame) -> DataFrame:
+    """Number each collection's observations from 1 in (page, pos) order.
+
+    The window holds one collection, i.e. the pages of one fetch.
+    """
     per_collection = Window.partitionBy("collection_id").orderBy("page", "pos")
-    return stored.select("collection_id", F.row_number().over(per_collection).cast("long").alias("position"),
-                         "country", "year", "value")
+    return rows.select("collection_id", F.row_number().over(per_collection).cast("long").alias("position"),
+                       "country", "year", "value", "page", "pos")
 
 
 def import_report(pages: DataFrame, catalog: DataFrame, observations: DataFrame,
@@ -152,67 +169,114 @@ class CollectionStore:
     """Append-only Parquet datasets holding imported collections.
 
     ``collections/run=*``: catalog rows; ``observations/run=*``: stored observations;
-    ``tombstones/run=*``: deleted ids. Each run writes its own new folders. Observations
-    are written before their catalog rows, and readers only see observations of
-    catalog rows from the same run, so a stopped import stays invisible. Deleted ids
-    keep their catalog rows, which is why ids are never given out twice. One writer
-    at a time is assumed.
+    ``tombstones/run=*``: deleted ids; ``pages/run=*``: pages landed by streaming runs;
+    ``commits/run=*``: one marker per finished run. A run writes only its own folders and
+    its commit marker last; readers see committed runs only, so a stopped run leaves
+    nothing visible and a replayed run simply rewrites its folders. Deleted ids keep
+    their catalog rows, which is why ids are never given out twice. One writer at a time.
     """
 
+    TABLES = {"collections": CATALOG_SCHEMA, "observations": OBSERVATION_SCHEMA, "tombstones": TOMBSTONE_SCHEMA,
+              "pages": PAGE_SCHEMA, "commits": COMMIT_SCHEMA}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        for name, schema in (("collections", CATALOG_SCHEMA), ("observations", OBSERVATION_SCHEMA),
-                             ("tombstones", TOMBSTONE_SCHEMA)):
+        for name, schema in self.TABLES.items():
             try:
-                self._read(name, schema).limit(0).collect()
+                self._read(name).limit(0).collect()
             except AnalysisException:
                 spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._run_path(name, "r0-empty"))
 
     def _run_path(self, name: str, run: str) -> str:
         return f"{self.path}/{name}/run={run}"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        full = StructType(schema.fields + [StructField("run", StringType())])
+    def _read(self, name: str) -> DataFrame:
+        full = StructType(self.TABLES[name].fields + [StructField("run", StringType())])
         return self.spark.read.schema(full).option("basePath", f"{self.path}/{name}").parquet(f"{self.path}/{name}")
 
-    def all_catalog(self) -> DataFrame:
-        return self._read("collections", CATALOG_SCHEMA)
+    def _visible(self, name: str, exclude_run: str | None = None) -> DataFrame:
+        df = self._read(name).join(self._read("commits").select("run"), "run", "left_semi")
+        if exclude_run is not None:
+            df = df.filter(F.col("run") != exclude_run)
+        return df
+
+    def _commit(self, run: str) -> None:
+        self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], COMMIT_SCHEMA) \
+            .write.mode("overwrite").parquet(self._run_path("commits", run))
+
+    def all_catalog(self, exclude_run: str | None = None) -> DataFrame:
+        """Every committed catalog row, deleted ones included."""
+        return self._visible("collections", exclude_run)
 
-    def catalog(self) -> DataFrame:
-        """Live collections: catalog rows without a tombstone."""
-        tomb = self._read("tombstones", TOMBSTONE_SCHEMA).select("id")
-        return self.all_catalog().join(tomb, "id", "left_anti")
+    def catalog(self, exclude_run: str | None = None) -> DataFrame:
+        """Live collections: committed catalog rows without a tombstone."""
+        tomb = self._visible("tombstones", exclude_run).select("id")
+        return self.all_catalog(exclude_run).join(tomb, "id", "left_anti").drop("run")
 
-    def observations(self) -> DataFrame:
-        live = self.catalog().select(F.col("id").alias("collection_id"), "run")
-        return self._read("observations", OBSERVATION_SCHEMA).join(live, ["collection_id", "run"], "left_semi").drop("run")
+    def observations(self, exclude_run: str | None = None) -> DataFrame:
+        """Stored observations of live collections, numbered in stored order."""
+        live = self.catalog(exclude_run).select(F.col("id").alias("collection_id"))
+        rows = self._visible("observations", exclude_run).join(live, "collection_id", "left_semi")
+        return number_observations(rows.select("collection_id", "country", "year", "value", "page", "pos"))
 
-    def known(self) -> DataFrame:
+    def known(self, exclude_run: str | None = None) -> DataFrame:
         """Live catalog rows with their stored observation counts."""
-        counts = self.observations().groupBy(F.col("collection_id").alias("id")).agg(
+        counts = self.observations(exclude_run).groupBy(F.col("collection_id").alias("id")).agg(
             F.count(F.lit(1)).alias("n_observations"))
-        return self.catalog().join(counts, "id", "left").withColumn(
+        return self.catalog(exclude_run).join(counts, "id", "left").withColumn(
             "n_observations", F.coalesce("n_observations", F.lit(0)))
 
+    def _next_id(self, exclude_run: str | None = None) -> Column:
+        return F.coalesce(scalar_value(self.all_catalog(exclude_run).agg(F.max("id"))), F.lit(0)) + 1
+
+    def _stage_catalog(self, plan: DataFrame, run: str) -> DataFrame:
+        # Fix the new ids by writing them once; every later step reads this copy.
+        staged = f"{self.path}/staging/run={run}"
+        plan.write.mode("overwrite").parquet(staged)
+        return self.spark.read.schema(CATALOG_SCHEMA).parquet(staged)
+
     def import_pages(self, pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:
         """Import pages: create absent indicators, report a status per requested id."""
         run = _run_id()
         known = self.known()
-        next_id = F.coalesce(scalar_value(self.all_catalog().agg(F.max("id"))), F.lit(0)) + 1
-        # Fix the new ids first by writing them; every later step reads this copy.
-        staged = f"{self.path}/staging/run={run}"
-        new_collections(pages, import_time, known, next_id).write.mode("overwrite").parquet(staged)
-        catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(staged)
-        report_path = f"{self.path}/reports/run={run}"
+        catalog = self._stage_catalog(new_collections(pages, import_time, known, self._next_id()), run)
         observations_path = self._run_path("observations", run)
         stored_observations(pages, catalog).write.mode("overwrite").parquet(observations_path)
         observations = self.spark.read.schema(OBSERVATION_SCHEMA).parquet(observations_path)
+        report_path = f"{self.path}/reports/run={run}"
         import_report(pages, catalog, observations, known).write.mode("overwrite").parquet(report_path)
-        # The catalog rows go last: they make the run's collections visible.
         catalog.write.mode("overwrite").parquet(self._run_path("collections", run))
+        self._commit(run)
         return self.spark.read.parquet(report_path).select(*REPORT_COLUMNS)
 
+    def ingest_batch(self, batch_pages: DataFrame, run: str, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> None:
+        """Add one batch of landed pages (any fetches, any page order).
+
+        New pages are kept; indicators whose earliest valid fetch is now known become
+        collections with every page of that fetch landed so far, and pages arriving
+        later for an existing collection's fetch add their observations. Replaying the
+        same run rewrites the same folders.
+        """
+        landed = self._visible("pages", run).drop("run")
+        fresh = distinct_pages(batch_pages.select(*PAGE_SCHEMA.fieldNames())).join(
+            landed.select("fetch_id", "page"), ["fetch_id", "page"], "left_anti")
+        fresh.write.mode("overwrite").parquet(self._run_path("pages", run))
+        fresh = self.spark.read.schema(PAGE_SCHEMA).parquet(self._run_path("pages", run))
+        all_pages = landed.unionByName(fresh)
+        known = self.catalog(run)
+        catalog = self._stage_catalog(new_collections(all_pages, import_time, known, self._next_id(run)), run)
+        added_new = stored_observations(all_pages, catalog)
+        added_known = stored_observations(fresh, known)
+        added_new.unionByName(added_known).write.mode("overwrite").parquet(self._run_path("observations", run))
+        catalog.write.mode("overwrite").parquet(self._run_path("collections", run))
+        self._commit(run)
+
+    def report(self) -> DataFrame:
+        """Status per requested id over every page landed by streaming runs."""
+        pages = self._visible("pages").drop("run")
+        return import_report(pages, self.all_catalog().drop("run"), self.observations()).select(*REPORT_COLUMNS)
+
     def delete(self, ids: list[int]) -> DataFrame:
         """Delete collections by id, reporting ``removed`` or ``not_found`` per request in order."""
         run = _run_id()
@@ -222,6 +286,7 @@ class CollectionStore:
         written = self.spark.read.parquet(path)
         (written.filter(F.col("status") == "removed").select("id").distinct()
          .write.mode("overwrite").parquet(self._run_path("tombstones", run)))
+        self._commit(run)
         return written
 
 

@@ -15,6 +15,7 @@ JOB_MODULES = [
     "quarry.plans.indicators.analysis",
     "quarry.streaming.enrolments",
     "quarry.streaming.films",
+    "quarry.streaming.collections",
 ]
 
 
