@@ -82,9 +82,16 @@ def result_diff(result: DataFrame, expected: DataFrame) -> DataFrame:
     return both.select("n_excess", "n_missing", verdict.alias("result"))
 
 
-def scalar_result_check(result: DataFrame, expected_value) -> DataFrame:
-    """Compare a one-value result with an expected value, NULL-safe: correct or incorrect result."""
-    value = result.select(F.col(result.columns[0]).alias("value"))
-    got = value.agg(F.first("value").alias("value"))
-    same = F.col("value").eqNullSafe(F.lit(expected_value))
-    return got.select("value", F.when(same, F.lit("correct")).otherwise(F.lit("incorrect result")).alias("result"))
+def scalar_check(result: DataFrame, expected) -> DataFrame:
+    """Compare a one-value result with an expected value (a literal or a one-value
+    DataFrame), NULL-safe: ``correct`` or ``incorrect result``."""
+    got = result.select(F.col(result.columns[0]).cast("string").alias("v"), F.lit(True).alias("_got"))
+    if isinstance(expected, DataFrame):
+        want = expected.select(F.col(expected.columns[0]).cast("string").alias("v"), F.lit(False).alias("_got"))
+    else:
+        want = result.sparkSession.createDataFrame(
+            [(None if expected is None else str(expected), False)], "v string, _got boolean")
+    both = got.unionByName(want).agg(F.first(F.when(F.col("_got"), F.col("v")), True).alias("value"),
+                                     F.first(F.when(~F.col("_got"), F.col("v")), True).alias("expected"))
+    same = F.col("value").eqNullSafe(F.col("expected"))
+    return both.select("value", "expected", F.when(same, F.lit("correct")).otherwise(F.lit("incorrect result")).alias("result"))

@@ -1,0 +1,52 @@
+"""A keyed table kept as committed Parquet versions, for idempotent upserts.
+
+Each merge writes a complete new version folder and then a commit marker; readers take
+the newest committed version. A stopped merge leaves the previous version current, and
+merging rows that are already present writes a version with the same content.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class KeyedTable:
+    """One current row per key; the row with the largest ``order_col`` wins a key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], order_col: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keys, self.order_col = keys, order_col
+
+    def _versions(self) -> list[int]:
+        try:
+            marks = self.spark.read.option("basePath", f"{self.path}/commits").parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return []
+        return [r[0] for r in marks.select("version").distinct().collect()]
+
+    def current_version(self) -> int | None:
+        versions = self._versions()
+        return max(versions) if versions else None
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={version}")
+
+    def merge(self, updates: DataFrame) -> int:
+        """Upsert rows: per key keep the latest row (ties broken by the other columns)."""
+        version = (self.current_version() or 0) + 1
+        rest = [c for c in self.schema.fieldNames() if c not in self.keys and c != self.order_col]
+        combined = self.read().unionByName(updates.select(*self.schema.fieldNames()))
+        newest = combined.groupBy(*self.keys).agg(F.max(F.struct(self.order_col, *rest)).alias("_row"))
+        merged = newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in [self.order_col, *rest]])
+        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+        (self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], "committed_at timestamp")
+         .write.mode("overwrite").parquet(f"{self.path}/commits/version={version}"))
+        return version

@@ -9,6 +9,7 @@ JOB_MODULES = [
     "quarry.plans.academic.approx",
     "quarry.plans.academic.models",
     "quarry.plans.academic.quality",
+    "quarry.plans.academic.checking",
     "quarry.plans.films.prepare",
     "quarry.plans.films.charts",
     "quarry.plans.indicators.collections",
