@@ -18,11 +18,15 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 
 # Text outside strings up to the next bare keyword, anchored at the previous match so
-# every replacement starts outside a string.
-_OUTSIDE = r"\G((?:" + _QUOTED + r"|(?!None|True|False)[^\"'])*+)"
+# every replacement starts outside a string. Runs of characters that cannot start a
+# string or a keyword are consumed in one possessive step.
+_OUTSIDE = r"\G((?:[^\"'NTF]++|" + _QUOTED + r"|(?!None|True|False)[NTF])*+)"
 
-# Python keyword constants and their JSON spellings.
-_KEYWORDS = (("None", "null"), ("True", "true"), ("False", "false"))
+# Python keyword constants. They are rewritten in one pass into JSON strings that start
+# with the control character U+0001, and values so marked become NULL after parsing. A
+# real text value starting with U+0001 (written \x01 in a cell) would read as NULL too.
+_KEYWORD = "(None|True|False)"
+_MARK = "\u0001"
 
 # An escape preceded by an even run of backslashes (so it is a real escape):
 # \xNN becomes \u00NN and \' becomes ', both valid JSON escapes.
@@ -35,13 +39,20 @@ def _col(c) -> Column:
 
 
 def literal_to_json(c) -> Column:
-    """Rewrite the text of a Python literal into JSON text (strings keep their quotes)."""
+    """Rewrite the text of a Python literal into JSON text (strings keep their quotes).
+
+    Escape rewrites run only on cells that contain an escape, so most cells pay for a
+    single regular-expression pass: the one that marks keyword constants.
+    """
     text = _col(c)
-    text = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
-    text = F.regexp_replace(text, _QUOTE_ESCAPE, r"$1\\u0027")
-    for word, json_word in _KEYWORDS:
-        text = F.regexp_replace(text, _OUTSIDE + word, "$1" + json_word)
-    return text
+    text = F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(text)
+    text = F.when(text.contains("\\'"), F.regexp_replace(text, _QUOTE_ESCAPE, r"$1\\u0027")).otherwise(text)
+    return F.regexp_replace(text, _OUTSIDE + _KEYWORD, '$1"\\\\u0001$2"')
+
+
+def _unmark(value: Column) -> Column:
+    """NULL for a marked keyword constant (None, True or False), else the value."""
+    return F.when(~value.startswith(_MARK), value)
 
 
 def record_schema(*fields: str) -> ArrayType:
@@ -55,20 +66,23 @@ def parse_literal_list(c, *fields: str) -> Column:
     NULL for NULL text, for text that is not a list, and for malformed text.
     """
     text = _col(c)
-    parsed = F.from_json(literal_to_json(text), record_schema(*(fields or ("name",))),
+    fields = fields or ("name",)
+    parsed = F.from_json(literal_to_json(text), record_schema(*fields),
                          {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    cleaned = F.transform(parsed, lambda r: F.struct(*[_unmark(r[f]).alias(f) for f in fields]))
     is_list = F.ltrim(text).startswith("[") & F.rtrim(text).endswith("]")
-    return F.when(is_list, parsed)
+    return F.when(is_list, cleaned)
 
 
 def sorted_field_text(records, field: str) -> Column:
     """One field of every record, sorted by code point and joined with ',' (no spaces).
 
-    Records lacking the field are skipped and duplicates stay. NULL for NULL records and
-    for lists with no value of the field.
+    Records lacking the field are skipped and duplicates stay. NULL for a NULL or empty
+    list of records. Pass a column that holds parsed records, so the parse runs once.
     """
-    values = F.filter(F.transform(_col(records), lambda r: r[field]), lambda v: v.isNotNull())
-    return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), ","))
+    recs = _col(records)
+    values = F.filter(F.transform(recs, lambda r: r[field]), lambda v: v.isNotNull())
+    return F.when(F.size(recs) > 0, F.array_join(F.array_sort(values), ","))
 
 
 def split_tokens(text) -> Column:

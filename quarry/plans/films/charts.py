@@ -13,15 +13,19 @@ from quarry.plans.films.prepare import joined_films, minmax_scaled, prepared_fil
 from quarry.sources.tables import read_table
 
 
-def name_tokens(column: str, field: str = "name"):
-    """Tokens of a literal list column: field values sorted, joined with ',' and split again."""
-    records = parse_literal_list(column, field)
-    return split_tokens(F.when(F.size(records) > 0, sorted_field_text(records, field)))
+def with_tokens(df: DataFrame, column: str, field: str = "name", out: str = "_tokens") -> DataFrame:
+    """Add the tokens of a literal list column: field values sorted, joined with ',' and
+    split again on ','. The parsed records and the joined text are separate columns, so
+    each is computed once per row."""
+    return (df.withColumn("_records", parse_literal_list(column, field))
+            .withColumn("_joined", sorted_field_text("_records", field))
+            .withColumn(out, split_tokens("_joined"))
+            .drop("_records", "_joined"))
 
 
 def mention_counts(df: DataFrame, column: str, label: str, count_name: str = "count") -> DataFrame:
     """Per distinct token of a literal list column, the number of mentions."""
-    return (df.select(F.explode(name_tokens(column)).alias(label))
+    return (with_tokens(df, column).select(F.explode("_tokens").alias(label))
             .groupBy(label).agg(F.count(F.lit(1)).alias(count_name)))
 
 
@@ -40,7 +44,7 @@ def film_country_counts(spark: SparkSession, base: str) -> DataFrame:
 def film_top_by_characters(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k titles with the most cast character tokens, pooling films that share a title."""
     films = prepared_films(spark, base).filter(F.col("title").isNotNull())
-    per_title = (films.select("title", F.size(name_tokens("cast", "character")).alias("n"))
+    per_title = (with_tokens(films, "cast", "character").select("title", F.size("_tokens").alias("n"))
                  .groupBy("title").agg(F.sum("n").alias("characters"))
                  .filter(F.col("characters") > 0))
     order = [F.col("characters").desc(), F.col("title")]
@@ -57,7 +61,8 @@ def film_scatter_by_original_language(spark: SparkSession, base: str) -> DataFra
 def film_scatter_by_spoken_language(spark: SparkSession, base: str) -> DataFrame:
     """The same points labelled by the first spoken language in source order."""
     films = prepared_films(spark, base).withColumn(
-        "language", first_record_field(parse_literal_list("spoken_languages", "name"), "name"))
+        "_records", parse_literal_list("spoken_languages", "name")).withColumn(
+        "language", first_record_field("_records", "name"))
     return films.filter(F.col("language").isNotNull()).select("id", "language", "vote_average", "success_impact")
 
 
@@ -96,8 +101,8 @@ def film_language_summary(spark: SparkSession, base: str) -> DataFrame:
 def film_genre_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Genre mentions per release year over prepared films (unparsed dates left out)."""
     films = prepared_films(spark, base).withColumn("year", F.year(parse_date("release_date")))
-    return (films.filter(F.col("year").isNotNull())
-            .select(F.explode(name_tokens("genres")).alias("genre"), "year")
+    return (with_tokens(films.filter(F.col("year").isNotNull()), "genres")
+            .select(F.explode("_tokens").alias("genre"), "year")
             .groupBy("genre", "year").agg(F.count(F.lit(1)).alias("mentions")))
 
 
@@ -125,8 +130,9 @@ def film_literal_audit(spark: SparkSession, base: str) -> DataFrame:
     for table, columns in LITERAL_COLUMNS.items():
         df = read_table(spark, base, table)
         aggs = []
+        df = df.select(*[F.col(c) for c in columns], *[parse_literal_list(c, "name").alias(f"_p_{c}") for c in columns])
         for c in columns:
-            parsed = parse_literal_list(c, "name")
+            parsed = F.col(f"_p_{c}")
             aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
                      F.count_if(F.size(parsed) == 0).alias(f"{c}__empty"),
                      F.count_if(F.col(c).isNotNull() & parsed.isNull()).alias(f"{c}__bad"),

@@ -61,18 +61,17 @@ def film_prepare(spark: SparkSession, base: str) -> DataFrame:
     """The prepared film table, newest release first (unknown dates last), then by id."""
     films = prepared_films(spark, base)
     scaled = minmax_scaled(films, "popularity")
-    cast_records = parse_literal_list("cast", "character")
-    out = films.select(
+    ordered = films.select(
         "*",
         F.when(scaled.isNotNull(), scaled.cast("smallint")).alias("_popularity"),
-        F.when(F.size(cast_records) > 0, sorted_field_text(cast_records, "character")
-               ).alias("_cast"),
         parse_date("release_date").alias("_date"),
-    )
-    out = out.orderBy(F.col("_date").desc_nulls_last(), F.col("id"))
-    return out.select(
+    ).orderBy(F.col("_date").desc_nulls_last(), F.col("id"))
+    # The cast is parsed after the sort: the range partitioner samples the sort's input,
+    # and keeping the parse above it means each cell is parsed once, in parallel tasks.
+    parsed = ordered.withColumn("_cast_records", parse_literal_list("cast", "character"))
+    return parsed.select(
         *[F.col("_popularity").alias("popularity") if c == "popularity"
-          else F.col("_cast").alias("cast") if c == "cast"
+          else sorted_field_text("_cast_records", "character").alias("cast") if c == "cast"
           else F.date_format("_date", "dd/MM/yyyy").alias("release_date") if c == "release_date"
           else F.col(c) for c in PREPARED_COLUMNS])
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.films.charts import name_tokens
+from quarry.plans.films.charts import with_tokens
 from quarry.session import new_work_dir
 from quarry.streaming.common import latest_version, publish_complete, stream_table
 
 
 def genre_mentions(movies: DataFrame) -> DataFrame:
     """Streaming genre token counts over every movie row (no join, no budget filter)."""
-    return (movies.select(F.explode(name_tokens("genres")).alias("genre"))
+    return (with_tokens(movies.select("genres"), "genres").select(F.explode("_tokens").alias("genre"))
             .groupBy("genre").agg(F.count(F.lit(1)).alias("mentions")))
 
 
