@@ -30,8 +30,11 @@ def orphan_count(child_values: DataFrame, parent_keys: DataFrame, child: str, pa
     """(child, parent, orphan_rows): non-NULL child values (one column) matching no parent key."""
     value = child_values.columns[0]
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(value)).distinct()
-    orphans = child_values.filter(F.col(value).isNotNull()).join(keys, value, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+    # Rows are counted per value first (partially, before any shuffle), so a value held by
+    # a large share of the rows reaches the anti-join as a single row.
+    per_value = child_values.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_value.join(keys, value, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows")).select(
         F.lit(child).alias("child"), F.lit(parent).alias("parent"), "orphan_rows")
 
 

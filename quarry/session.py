@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for timestamps, adaptive execution so joins and
-# shuffle partition counts are re-planned from runtime sizes, and skew-join splitting.
+# shuffle partition counts are re-planned from runtime sizes, and skew-join splitting
+# even where it costs an extra shuffle (one course can hold a large share of enrolments).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
