@@ -38,3 +38,14 @@ def distinct_enrolments(spark: SparkSession, base_dir: str, *columns: str) -> Da
     df = read_table(spark, base_dir, "course_enrolments")
     keep = list(dict.fromkeys(["student", "course", *columns]))
     return df.select(*keep).dropDuplicates(["student", "course"])
+
+
+def write_table(df: DataFrame, path: str, mode: str = "ignore") -> None:
+    """Write a Parquet table: ``ignore`` creates it only if absent, ``overwrite`` replaces
+    it, ``append`` adds rows."""
+    df.write.mode(mode).parquet(path)
+
+
+def read_typed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Scan a written table back with its declared schema."""
+    return spark.read.schema(schema).parquet(path)

@@ -3,6 +3,7 @@
 import importlib
 
 JOB_MODULES = [
+    "quarry.plans.building_blocks",
     "quarry.plans.academic.reports",
     "quarry.plans.academic.records",
     "quarry.plans.academic.hierarchy",
