@@ -16,7 +16,7 @@ def group_argmax_ties(df: DataFrame, group_cols: list[str], value_col: str) -> D
     """
     present = df.filter(F.col(value_col).isNotNull())
     best = present.groupBy(*group_cols).agg(F.max(value_col).alias(value_col))
-    return present.join(best, [*group_cols, value_col], "left_semi")
+    return present.join(best, [*group_cols, value_col], "left_semi").select(*df.columns)
 
 
 def global_argmax_ties(df: DataFrame, value_col: str) -> DataFrame:

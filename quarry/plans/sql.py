@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("quarry.plans.academic", "quarry.plans.films", "quarry.plans.indicators", "quarry.streaming")
+SQL_PACKAGES = ("quarry.plans", "quarry.plans.academic", "quarry.plans.films", "quarry.plans.indicators", "quarry.streaming")
 
 
 def load_sql(name: str) -> str | None:
