@@ -1,8 +1,10 @@
 """A keyed table kept as committed Parquet versions, for idempotent upserts.
 
-Each merge writes a complete new version folder and then a commit marker; readers take
-the newest committed version. A stopped merge leaves the previous version current, and
-merging rows that are already present writes a version with the same content.
+Rows are spread over hash buckets of the key. A merge rewrites only the buckets that its
+rows touch, into a new version folder, then commits a manifest naming the folder of
+every bucket; readers take the newest committed manifest. A stopped merge leaves the
+previous version current, and merging rows that are already present rewrites those
+buckets with the same content.
 """
 
 from __future__ import annotations
@@ -18,35 +20,55 @@ from pyspark.sql.types import StructType
 class KeyedTable:
     """One current row per key; the row with the largest ``order_col`` wins a key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], order_col: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], order_col: str,
+                 buckets: int = 64):
+        """``buckets`` sets the unit of rewriting; size it so one bucket fits a task."""
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.keys, self.order_col = keys, order_col
+        self.keys, self.order_col, self.buckets = keys, order_col, buckets
 
-    def _versions(self) -> list[int]:
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self) -> tuple[int, dict[int, int]]:
+        """(current version, bucket -> version holding it); version 0 when nothing is committed."""
         try:
-            marks = self.spark.read.option("basePath", f"{self.path}/commits").parquet(f"{self.path}/commits")
+            commits = self.spark.read.option("basePath", f"{self.path}/commits").parquet(f"{self.path}/commits")
         except AnalysisException:
-            return []
-        return [r[0] for r in marks.select("version").distinct().collect()]
-
-    def current_version(self) -> int | None:
-        versions = self._versions()
-        return max(versions) if versions else None
+            return 0, {}
+        latest = commits.agg(F.max("version")).first()[0]
+        if latest is None:
+            return 0, {}
+        # One row per bucket: the manifest is bounded by the bucket count.
+        rows = commits.filter(F.col("version") == latest).select("bucket", "holder").collect()
+        return latest, {r.bucket: r.holder for r in rows}
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        _, manifest = self._manifest()
+        if not manifest:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={version}")
+        paths = [f"{self.path}/data/version={v}/bucket={b}" for b, v in sorted(manifest.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def merge(self, updates: DataFrame) -> int:
         """Upsert rows: per key keep the latest row (ties broken by the other columns)."""
-        version = (self.current_version() or 0) + 1
+        current, manifest = self._manifest()
+        version = current + 1
         rest = [c for c in self.schema.fieldNames() if c not in self.keys and c != self.order_col]
-        combined = self.read().unionByName(updates.select(*self.schema.fieldNames()))
-        newest = combined.groupBy(*self.keys).agg(F.max(F.struct(self.order_col, *rest)).alias("_row"))
-        merged = newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in [self.order_col, *rest]])
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
-        (self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], "committed_at timestamp")
+        incoming = updates.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket())
+        touched = incoming.select("bucket").distinct()
+        existing = self.read().withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi")
+        # Hash-partitioning on the bucket lets the per-key reduction run without another
+        # shuffle and writes one file per bucket.
+        combined = existing.unionByName(incoming).repartition("bucket")
+        newest = combined.groupBy("bucket", *self.keys).agg(F.max(F.struct(self.order_col, *rest)).alias("_row"))
+        merged = newest.select("bucket", *self.keys, *[F.col(f"_row.{c}").alias(c) for c in [self.order_col, *rest]])
+        out = f"{self.path}/data/version={version}"
+        merged.select("bucket", *self.schema.fieldNames()).write.mode("overwrite").partitionBy("bucket").parquet(out)
+        written = {r.bucket for r in self.spark.read.parquet(out).select("bucket").distinct().collect()}
+        holders = dict(manifest)
+        holders.update({b: version for b in written})
+        now = dt.datetime.now(dt.timezone.utc)
+        (self.spark.createDataFrame([(b, v, now) for b, v in sorted(holders.items())],
+                                    "bucket int, holder int, committed_at timestamp")
          .write.mode("overwrite").parquet(f"{self.path}/commits/version={version}"))
         return version

@@ -1,0 +1,37 @@
+"""Keyed upserts: latest row wins, re-delivery changes nothing, only touched buckets move."""
+
+import datetime as dt
+
+from quarry.sources.keyed import KeyedTable
+from quarry.sources.schemas import COURSE_ENROLMENTS
+
+
+def _rows(spark, rows):
+    return spark.createDataFrame(rows, COURSE_ENROLMENTS)
+
+
+def _t(day):
+    return dt.datetime(2020, 1, day, tzinfo=dt.timezone.utc)
+
+
+def test_upsert_and_redelivery(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), COURSE_ENROLMENTS, ["student", "course"], "recorded_at", buckets=4)
+    first = [(1, 10, 40, "FL", None, _t(1)), (2, 10, 70, "CR", 3, _t(1)), (2, 10, 70, "CR", 3, _t(1))]
+    table.merge(_rows(spark, first))
+    assert sorted((r.student, r.mark) for r in table.read().collect()) == [(1, 40), (2, 70)]
+    later = [(1, 10, 55, "PS", None, _t(5)), (1, 10, 40, "FL", None, _t(1)), (3, 11, None, None, None, _t(2))]
+    table.merge(_rows(spark, later))
+    got = sorted((r.student, r.course, r.mark, r.grade) for r in table.read().collect())
+    assert got == [(1, 10, 55, "PS"), (2, 10, 70, "CR"), (3, 11, None, None)]
+    before = sorted(tuple(r) for r in table.read().collect())
+    table.merge(_rows(spark, later))
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+
+
+def test_stopped_merge_leaves_previous_version(spark, tmp_path):
+    path = str(tmp_path / "t")
+    table = KeyedTable(spark, path, COURSE_ENROLMENTS, ["student", "course"], "recorded_at", buckets=4)
+    table.merge(_rows(spark, [(1, 10, 40, "FL", None, _t(1))]))
+    # A merge that stopped after writing data but before its commit marker.
+    _rows(spark, [(1, 10, 99, "HD", None, _t(9))]).write.parquet(f"{path}/data/version=2/bucket=0")
+    assert [r.mark for r in table.read().collect()] == [40]
