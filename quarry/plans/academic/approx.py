@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.academic.common import enrolments_in_courses
-from quarry.plans.academic.reports import intl_students_by_unit_year
-from quarry.sources.tables import read_dimension
+from quarry.plans.academic.common import enrolments_in_courses, students_with_type
+from quarry.sources.tables import read_dimension, read_table
 
 
 def intl_by_unit_year_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
@@ -16,11 +15,9 @@ def intl_by_unit_year_approx(spark: SparkSession, base: str, rsd: float = 0.01)
     A HyperLogLog++ sketch per (unit, year) is built map-side and merged, so the
     enrolment rows are never shuffled for de-duplication.
     """
-    from quarry.plans.academic.common import students_with_type
     semesters = read_dimension(spark, base, "semesters").select(F.col("id").alias("semester"), "year")
     programs = read_dimension(spark, base, "programs").select(F.col("id").alias("program"), F.col("offeredby").alias("unit"))
     intl = students_with_type(spark, base).filter(F.col("stype") == "intl").select("student")
-    from quarry.sources.tables import read_table
     pe = read_table(spark, base, "program_enrolments").select("student", "semester", "program")
     rows = pe.join(semesters, "semester").join(programs, "program").join(intl, "student", "left_semi")
     return rows.groupBy("unit", "year").agg(F.approx_count_distinct("student", rsd).cast("double").alias("intl_approx"))

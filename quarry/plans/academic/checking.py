@@ -47,26 +47,20 @@ DECLARED_DEFAULTS = {"affiliations": {"isprimary": False}}
 def conform_to_schema(spark: SparkSession, base: str) -> DataFrame:
     """Conform the nine tables as stored to their declared schemas and report, per declared
     column: stored type, values that fail the cast (they become NULL) and whether the
-    column was missing and filled with its declared default."""
+    column was missing and filled with its declared default. One aggregate scan per table."""
     parts = []
     for name in ACADEMIC_TABLES:
         stored = spark.read.parquet(table_path(base, name))
         declared: StructType = TABLES[name]
-        conformed = checks.conform(stored, declared, DECLARED_DEFAULTS.get(name))
         stored_types = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
-        # The cast is applied column by column next to the stored value, in one scan.
-        paired = stored.select(*[F.struct(F.col(f.name).alias("raw"), conformed_col.alias("cast")).alias(f.name)
-                                 if f.name in stored_types else conformed_col.alias(f.name)
-                                 for f, conformed_col in zip(declared.fields, [F.col(c) for c in conformed.columns])
-                                 if f.name in stored_types])
-        aggs = []
+        failures = []
         for f in declared.fields:
             if f.name in stored_types:
-                raw, cast = F.col(f"{f.name}.raw"), F.col(f"{f.name}.raw").try_cast(f.dataType)
-                aggs.append(F.count_if(raw.isNotNull() & cast.isNull()).alias(f.name))
+                raw = F.col(f.name)
+                failures.append(F.count_if(raw.isNotNull() & raw.try_cast(f.dataType).isNull()).alias(f.name))
             else:
-                aggs.append(F.lit(0).cast("long").alias(f.name))
-        stats = paired.agg(*aggs)
+                failures.append(F.lit(0).cast("long").alias(f.name))
+        stats = stored.agg(*failures)
         rows = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                          F.lit(f.dataType.simpleString()).alias("declared_type"),
                          F.lit(stored_types.get(f.name)).alias("stored_type"),

@@ -54,3 +54,14 @@ def test_drop_zero_rows_keeps_null(spark):
 def test_top_k_frequent_ties_by_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",)], "v string")
     assert [tuple(r) for r in transforms.top_k_frequent(df, "v", 2).collect()] == [(1, "a", 2), (2, "b", 2)]
+
+
+def test_conform_casts_and_fills_defaults(spark):
+    from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+    declared = StructType([StructField("id", IntegerType()), StructField("code", StringType()),
+                           StructField("isprimary", BooleanType())])
+    # Loaded text rows made up for the test: one id is not a number and a column is missing.
+    loaded = spark.createDataFrame([("7", "0007"), ("x", "0010")], "id string, code string")
+    from quarry.operators.quality import conform
+    got = [tuple(r) for r in conform(loaded, declared, {"isprimary": False}).collect()]
+    assert got == [(7, "0007", False), (None, "0010", False)]
