@@ -56,6 +56,10 @@ class KeyedTable:
         rest = [c for c in self.schema.fieldNames() if c not in self.keys and c != self.order_col]
         incoming = updates.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket())
         touched = incoming.select("bucket").distinct()
+        # At most one row per bucket.
+        written = {r.bucket for r in touched.collect()}
+        if not written:
+            return current
         existing = self.read().withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi")
         # Hash-partitioning on the bucket lets the per-key reduction run without another
         # shuffle and writes one file per bucket.
@@ -64,7 +68,6 @@ class KeyedTable:
         merged = newest.select("bucket", *self.keys, *[F.col(f"_row.{c}").alias(c) for c in [self.order_col, *rest]])
         out = f"{self.path}/data/version={version}"
         merged.select("bucket", *self.schema.fieldNames()).write.mode("overwrite").partitionBy("bucket").parquet(out)
-        written = {r.bucket for r in self.spark.read.parquet(out).select("bucket").distinct().collect()}
         holders = dict(manifest)
         holders.update({b: version for b in written})
         now = dt.datetime.now(dt.timezone.utc)

@@ -1,10 +1,12 @@
-"""Streaming sources and a published-result sink shared by the streaming jobs."""
+"""Streaming sources and an upserting result sink shared by the streaming jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from quarry.sources.keyed import KeyedTable
 from quarry.sources.schemas import TABLES
 
 
@@ -16,29 +18,38 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(f"{base.rstrip('/')}/{name}.parquet*")
 
 
-def publish_complete(result: DataFrame, out_dir: str, query_name: str):
-    """Run a complete-mode streaming query over everything available, publishing each
-    batch's full result as a new version folder ``batch=<id>``.
+def result_table(spark: SparkSession, out_dir: str, schema: StructType, keys: list[str]) -> KeyedTable:
+    """The keyed table a streaming job publishes into (latest batch wins per key)."""
+    full = StructType(schema.fields + [StructField("batch", LongType())])
+    return KeyedTable(spark, f"{out_dir.rstrip('/')}/published", full, keys, "batch")
 
-    Progress and aggregation state live in ``out_dir/checkpoint``; a restart resumes from
-    the last committed batch, so rows are neither lost nor counted twice. Rewriting a
-    batch's folder on replay makes the sink idempotent.
-    """
-    root = out_dir.rstrip("/")
 
-    def write_version(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{root}/published/batch={batch_id:012d}")
+def publish_updates(result: DataFrame, out_dir: str, keys: list[str], query_name: str) -> KeyedTable:
+    """Run an update-mode streaming aggregation over everything available and upsert the
+    rows each batch changes into a keyed result table.
 
-    query = (result.writeStream.outputMode("complete").foreachBatch(write_version)
-             .option("checkpointLocation", f"{root}/checkpoint").queryName(query_name)
+    Only changed keys are written, into the hash buckets they fall in. Progress and
+    aggregation state live in ``out_dir/checkpoint``; a restart resumes after the last
+    committed batch, and a replayed batch upserts the same rows again, so nothing is lost
+    or counted twice.
+    """
+    table = result_table(result.sparkSession, out_dir, result.schema, keys)
+
+    def upsert(batch: DataFrame, batch_id: int):
+        # The merge reads the batch more than once; keep it rather than recompute it.
+        rows = batch.withColumn("batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            table.merge(rows)
+        finally:
+            rows.unpersist()
+
+    query = (result.writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint").queryName(query_name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return query
+    return table
 
 
-def latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recent published version of a complete-mode result."""
-    root = out_dir.rstrip("/")
-    versions = spark.read.option("basePath", f"{root}/published").parquet(f"{root}/published")
-    newest = versions.agg(F.max("batch")).scalar()
-    return versions.filter(F.col("batch") == newest).drop("batch")
+def published(table: KeyedTable) -> DataFrame:
+    """Current published rows of a streaming result."""
+    return table.read().drop("batch")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import rounded_ratio
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
-from quarry.streaming.common import latest_version, publish_complete, stream_table
+from quarry.streaming.common import publish_updates, published, stream_table
 
 
 def course_marks_stream(enrolments: DataFrame, courses: DataFrame, pass_mark: int = 50) -> DataFrame:
@@ -32,8 +32,9 @@ def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None =
     current from the enrolment stream; returns the latest published result."""
     out = out_dir or new_work_dir(spark, "marks-stream")
     stream = stream_table(spark, base, "course_enrolments", max_files_per_trigger)
-    publish_complete(course_marks_stream(stream, read_table(spark, base, "courses")), out, "enrolment_marks")
-    return latest_version(spark, out).select(
+    table = publish_updates(course_marks_stream(stream, read_table(spark, base, "courses")), out, ["course"],
+                            "enrolment_marks")
+    return published(table).select(
         "course", "enrolled", "marked", "passed", rounded_ratio("passed", "marked").alias("pass_rate"))
 
 
@@ -53,7 +54,7 @@ def daily_result_entries_stream(spark: SparkSession, base: str, out_dir: str | N
     """
     out = out_dir or new_work_dir(spark, "daily-stream")
     stream = stream_table(spark, base, "course_enrolments", max_files_per_trigger)
-    publish_complete(daily_student_entries(stream), out, "daily_entries")
-    return (latest_version(spark, out).groupBy("day")
+    table = publish_updates(daily_student_entries(stream), out, ["day", "student"], "daily_entries")
+    return (published(table).groupBy("day")
             .agg(F.sum("entries").alias("entries"), F.sum("marked").alias("marked"),
                  F.count(F.lit(1)).alias("students")))
