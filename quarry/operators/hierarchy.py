@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def valid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, parent) links whose parent is itself a node; other links end a chain."""
@@ -23,6 +25,7 @@ def ancestor_pairs(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     A node on a loop is its own ancestor. Stops when a round adds no pair.
     """
+    checkpoint_root(edges.sparkSession)
     closure = edges.select("node", F.col("parent").alias("ancestor")).distinct().checkpoint()
     size = closure.count()
     for _ in range(max_rounds):
