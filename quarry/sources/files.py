@@ -22,7 +22,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, m
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, quoting as needed, keeping leading and trailing spaces."""
+    """Write CSV with a header, quoting as needed, keeping leading and trailing spaces.
+
+    As in the usual CSV convention, an empty text value and NULL both read back as NULL.
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
