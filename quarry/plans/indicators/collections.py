@@ -90,7 +90,7 @@ def new_collections(pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_
     never refreshed. New ids run from ``first_id`` in that fetch order; the numbering
     window holds one row per new collection.
     """
-    pages = distinct_pages(pages)
+    # Copies of a page are identical, so picking the earliest page 1 needs no de-duplication.
     firsts = (pages.filter((F.col("page") == 1) & has_observations(F.col("payload")))
               .filter(~is_invalid_id(F.col("indicator_id")))
               .select("indicator_id", "fetched_at", "fetch_id", first_label(F.col("payload")).alias("label")))
@@ -111,7 +111,7 @@ def stored_observations(pages: DataFrame, catalog: DataFrame, first_year: int =
 
     The numbering window holds one collection, i.e. the pages of one fetch.
     """
-    pages = distinct_pages(pages).join(catalog.select("fetch_id"), "fetch_id", "left_semi")
+    pages = pages.join(catalog.select("fetch_id"), "fetch_id", "left_semi")
     kept = clean_observations(observation_rows(pages, keep=("fetch_id", "page")), first_year, last_year)
     stored = kept.join(catalog.select(F.col("id").alias("collection_id"), "fetch_id"), "fetch_id")
     return number_observations(stored.select("collection_id", "country", "year", "value", "page", "pos"))
@@ -130,7 +130,7 @@ def number_observations(rows: DataFrame) -> DataFrame:
 def import_report(pages: DataFrame, catalog: DataFrame, observations: DataFrame,
                   known: DataFrame | None = None) -> DataFrame:
     """One status row per distinct requested id: created, existing, invalid or not_found."""
-    requested = distinct_pages(pages).select("indicator_id").distinct()
+    requested = pages.select("indicator_id").distinct()
     counts = observations.groupBy(F.col("collection_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     created = (catalog.join(counts, "id", "left")
                .select(F.col("indicator").alias("indicator_id"), "id", "creation_time", "label",
@@ -182,18 +182,17 @@ class CollectionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        for name, schema in self.TABLES.items():
-            try:
-                self._read(name).limit(0).collect()
-            except AnalysisException:
-                spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._run_path(name, "r0-empty"))
 
     def _run_path(self, name: str, run: str) -> str:
         return f"{self.path}/{name}/run={run}"
 
     def _read(self, name: str) -> DataFrame:
+        """One dataset of the store; empty while no run has written it."""
         full = StructType(self.TABLES[name].fields + [StructField("run", StringType())])
-        return self.spark.read.schema(full).option("basePath", f"{self.path}/{name}").parquet(f"{self.path}/{name}")
+        try:
+            return self.spark.read.schema(full).option("basePath", f"{self.path}/{name}").parquet(f"{self.path}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
 
     def _visible(self, name: str, exclude_run: str | None = None) -> DataFrame:
         df = self._read(name).join(self._read("commits").select("run"), "run", "left_semi")
