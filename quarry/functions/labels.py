@@ -27,8 +27,18 @@ def date_reformat(c, formats=DEFAULT_DATE_FORMATS, out_format: str = "dd/MM/yyyy
 
 
 def timestamp_iso(c) -> Column:
-    """A timestamp printed as ISO text ending in Z (the session time zone is UTC)."""
-    return F.date_format(_col(c), ISO_UTC_FORMAT)
+    """A timestamp printed as ISO text in UTC ending in Z, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(c), F.current_timezone()), ISO_UTC_FORMAT)
+
+
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def utc_midnight_after(day, days: int) -> Column:
+    """Midnight UTC at the start of the day ``days`` after a date, as a timestamp."""
+    return F.timestamp_seconds((F.unix_date(_col(day)) + days).cast("long") * 86400)
 
 
 def year_prefix(c) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.labels import utc_midnight_after
 from quarry.functions.numeric import integer_percent, rounded_ratio
 from quarry.plans.academic.common import (
     course_terms, enrolments_in_courses, is_intl, standing_rule, students_with_type,
@@ -150,7 +151,7 @@ def late_mark_entries(spark: SparkSession, base: str, days: int = 90) -> DataFra
     semester ended, and the latest such entry."""
     semesters = read_dimension(spark, base, "semesters").select(F.col("id").alias("semester"), "ending")
     rows = enrolments_in_courses(spark, base, "recorded_at").join(semesters, "semester", "left")
-    deadline = F.to_timestamp(F.date_add("ending", days))
+    deadline = utc_midnight_after("ending", days)
     late = F.coalesce(F.col("recorded_at") > deadline, F.lit(False))
     return rows.groupBy("semester").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.labels import utc_day
 from quarry.functions.numeric import rounded_ratio
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -41,7 +42,7 @@ def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None =
 def daily_student_entries(enrolments: DataFrame) -> DataFrame:
     """Streaming per (UTC day, student) entry counts over de-duplicated enrolments."""
     return (enrolments.dropDuplicates(["student", "course"])
-            .withColumn("day", F.to_date("recorded_at"))
+            .withColumn("day", utc_day("recorded_at"))
             .groupBy("day", "student").agg(F.count(F.lit(1)).alias("entries"), F.count("mark").alias("marked")))
 
 

@@ -107,3 +107,17 @@ def test_rounded_ratio_matches_decimal(spark, pairs):
     got = [r[0] for r in df.select(rounded_ratio("n", "d", 2, 18)).collect()]
     want = [(Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for n, d in pairs]
     assert got == want
+
+
+def test_utc_helpers_ignore_session_time_zone(spark):
+    from quarry.functions.labels import utc_day, utc_midnight_after
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc), dt.date(2020, 5, 1))],
+                                   "t timestamp, d date")
+        r = df.select(timestamp_iso("t").alias("iso"), utc_day("t").alias("day"),
+                      timestamp_iso(utc_midnight_after("d", 90)).alias("deadline")).first()
+        assert (r.iso, r.day, r.deadline) == ("2024-01-02T03:04:05Z", dt.date(2024, 1, 2), "2020-07-30T00:00:00Z")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
