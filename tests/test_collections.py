@@ -118,3 +118,21 @@ def test_year_ranking_orders(spark):
     assert bottom == [1.0, 2.0]
     stored = [r.value for r in coll.year_ranking(plan.catalog, plan.observations, 2, 2012).orderBy("position").collect()]
     assert stored == [2.0, 1.0]
+
+
+def test_pages_audit_counts(spark, tmp_path):
+    from quarry.plans.indicators import analysis
+    # Made-up landed pages: fetch 7 lands page 1 twice and page 3 malformed, page 2 never lands;
+    # fetch 8 is an unknown indicator.
+    obs = [_obs("G", "Zed", "2013", 1.0), _obs("G", "Yon", "2013", None), _obs("G", "Ux", "2013", 0)]
+    rows = [
+        _page(7, "GG.ONE", 1, 3, 0, obs), _page(7, "GG.ONE", 1, 3, 0, obs),
+        (7, "GG.ONE", 3, 3, T0, '[{"page": 3}, [{"date": "2013", "value": 1'),
+        (8, "ZZ.NONE", 1, 1, T0, json.dumps([{"message": "unknown"}])),
+    ]
+    spark.createDataFrame(rows, INDICATOR_PAGES).write.parquet(str(tmp_path / "indicator_pages.parquet"))
+    got = {r.fetch_id: r for r in analysis.indicator_pages_audit(spark, str(tmp_path)).collect()}
+    a, b = got[7], got[8]
+    assert (a.pages_expected, a.pages_landed, a.repeated_rows, a.malformed_pages, a.not_found) == (3, 2, 1, 1, False)
+    assert (a.observations, a.empty_values) == (3, 2)
+    assert (b.not_found, b.observations, b.malformed_pages) == (True, 0, 0)
