@@ -20,8 +20,8 @@ def unit_hierarchy_rollup(spark: SparkSession, base: str) -> DataFrame:
     programs = read_dimension(spark, base, "programs").select(F.col("id").alias("program"), F.col("offeredby").alias("node"))
     enrolled = (read_table(spark, base, "program_enrolments").select("program", "student").distinct()
                 .join(programs, "program").select("node", "student").distinct())
-    # subtree is bounded by the fixed unit catalogue, so it is broadcast to the enrolments.
-    reached = (enrolled.join(F.broadcast(subtree), "node").select(F.col("ancestor").alias("unit"), "student").distinct()
+    # subtree comes from the unit catalogue; the planner broadcasts it when it is small.
+    reached = (enrolled.join(subtree, "node").select(F.col("ancestor").alias("unit"), "student").distinct()
                .join(students_with_type(spark, base), "student", "left")
                .groupBy("unit").agg(F.count(F.lit(1)).alias("students"), F.count_if(is_intl(F.col("stype"))).alias("intl")))
     below = descendant_counts(pairs).select(F.col("ancestor").alias("unit"), F.col("descendants").alias("below"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.sources.schemas import FIXED_TABLES, TABLES
 
@@ -20,12 +19,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_dimension(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan a catalogue table that keeps the same rows at every data volume.
 
-    Only these fixed tables carry a broadcast hint: their size is bounded by the
-    catalogue, not by the enrolment history, so shipping them to every task is safe.
+    No hint is attached: the planner broadcasts a side whose measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks it at run
+    time) and falls back to a shuffle join above it. Catalogue tables fall far below
+    the threshold, so their joins never shuffle the large side.
     """
     if name not in FIXED_TABLES:
-        raise ValueError(f"{name} grows with the data and must not be broadcast")
-    return F.broadcast(read_table(spark, base_dir, name))
+        raise ValueError(f"{name} grows with the data; read it with read_table")
+    return read_table(spark, base_dir, name)
 
 
 def distinct_enrolments(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
