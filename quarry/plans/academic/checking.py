@@ -99,17 +99,32 @@ def expected_sql(name: str) -> str:
     return resources.files("quarry.plans.academic.expected").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def check_report(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """(test, n_excess, n_missing, result) for one report against its expected rows."""
-    register_views(spark, base)
+def check_report(spark: SparkSession, base: str, name: str, expected_dir: str | None = None) -> DataFrame:
+    """(test, n_excess, n_missing, result) for one report against its expected rows.
+
+    Expected rows come from ``expected_dir/<name>.tsv`` (tab-separated, \\N for NULL,
+    loaded with the report's own column types) when a folder is given, else from an
+    independent SQL statement of the report over the same tables.
+    """
     got = getattr(reports, name)(spark, base)
-    return checks.result_diff(got, spark.sql(expected_sql(name))).select(F.lit(name).alias("test"), "*")
+    if expected_dir is not None:
+        expected = load_tsv(spark, f"{expected_dir.rstrip('/')}/{name}.tsv", got.schema)
+    else:
+        register_views(spark, base)
+        expected = spark.sql(expected_sql(name))
+    return checks.result_diff(got, expected).select(F.lit(name).alias("test"), "*")
+
+
+def write_expected(spark: SparkSession, base: str, expected_dir: str) -> None:
+    """Write each report's current rows as ``<name>.tsv``, to serve as expected results later."""
+    for name in SUITE_REPORTS:
+        tsv_write(getattr(reports, name)(spark, base), f"{expected_dir.rstrip('/')}/{name}.tsv")
 
 
-def academic_report_suite(spark: SparkSession, base: str) -> DataFrame:
+def academic_report_suite(spark: SparkSession, base: str, expected_dir: str | None = None) -> DataFrame:
     """Run the twelve reports with default parameters and check each against its expected
-    rows (an independent SQL statement of the report), as distinct row sets by position."""
-    return reduce(lambda a, b: a.unionByName(b), [check_report(spark, base, n) for n in SUITE_REPORTS])
+    rows, as distinct row sets compared by position."""
+    return reduce(lambda a, b: a.unionByName(b), [check_report(spark, base, n, expected_dir) for n in SUITE_REPORTS])
 
 
 def result_diff(spark: SparkSession, base: str, name: str = "top_students_by_average") -> DataFrame:

@@ -90,3 +90,17 @@ def test_genre_stream_matches_model(spark, tmp_path):
     expected = Counter(t for g in movies["genres"] for t in film_model.tokens(g))
     got = film_streams.film_genre_counts_stream(spark, base, out_dir=str(tmp_path / "out")).collect()
     assert {r.genre: r.mentions for r in got} == dict(expected)
+
+
+def test_suite_against_expected_tsv_files(spark, tmp_path):
+    from quarry.sources.files import tsv_write
+    base = _base("sf0.01")
+    expected = str(tmp_path / "expected")
+    checking.write_expected(spark, base, expected)
+    assert {r.result for r in checking.academic_report_suite(spark, base, expected).collect()} == {"correct"}
+    # Replace one expected file with made-up rows that the report does not return.
+    fake = spark.createDataFrame([(1, 2, "Nowhere")], "year int, num bigint, unit string")
+    tsv_write(fake, f"{expected}/unit_peak_intl_year.tsv")
+    got = {r.test: r.result for r in checking.academic_report_suite(spark, base, expected).collect()}
+    assert got["unit_peak_intl_year"] == "incorrect result tuples"
+    assert all(v == "correct" for k, v in got.items() if k != "unit_peak_intl_year")
