@@ -52,16 +52,3 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
-
-
-def numbered_top(df: DataFrame, order: list[Column], n: int | None, position_col: str = "position") -> DataFrame:
-    """Rows in ``order`` (the first ``n`` of them when given), numbered from 1.
-
-    Meant for one bounded slice (a single collection-year, a top-k report): the limit
-    runs as a distributed top-k and only its rows are numbered.
-    """
-    ordered = df.orderBy(*order)
-    if n is not None:
-        ordered = ordered.limit(n)
-    w = Window.orderBy(*order)
-    return ordered.withColumn(position_col, F.row_number().over(w).cast("int"))

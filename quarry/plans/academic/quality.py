@@ -147,12 +147,6 @@ def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
                    for t, c, p in FOREIGN_KEYS])
 
 
-def _rule_column(table: str, path: str, predicate):
-    if path.startswith("classes."):
-        return F.col("c." + path.split(".", 1)[1]), predicate
-    return F.col(path), predicate
-
-
 def check_row_rules(spark: SparkSession, base: str) -> DataFrame:
     """Rows (class elements for class rules) breaking each value rule; NULL passes."""
     tables = _tables(spark, base)
