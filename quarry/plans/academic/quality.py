@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import (
-    broken_rules, null_counts, orphan_count, repeated_keys, rule_violations,
+    broken_rules, null_counts, repeated_keys, rule_violations,
 )
 from quarry.session import new_work_dir
 from quarry.sources.schemas import ACADEMIC_TABLES
@@ -141,10 +141,26 @@ def check_unique(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
-    """Orphaned references per declared reference; NULL references pass."""
+    """Orphaned references per declared reference; NULL references pass.
+
+    All references are checked together: child values are tagged with their reference
+    and counted per distinct value (partially, before any shuffle), then one anti-join
+    against the tagged parent keys finds the orphans.
+    """
     tables = _tables(spark, base)
-    return _union([orphan_count(child_values(tables, t, c), parent_keys(tables, p), f"{t}.{c}", p)
-                   for t, c, p in FOREIGN_KEYS])
+    children = _union([child_values(tables, t, c).select(
+        F.lit(f"{t}.{c}").alias("child"), F.lit(p).alias("parent"), F.col("v").cast("long").alias("v"))
+        for t, c, p in FOREIGN_KEYS])
+    per_value = (children.filter(F.col("v").isNotNull())
+                 .groupBy("child", "parent", "v").agg(F.count(F.lit(1)).alias("n")))
+    parents = _union([parent_keys(tables, p).select(F.lit(p).alias("parent"), F.col(parent_keys(tables, p).columns[0])
+                                                    .cast("long").alias("v"))
+                      for p in dict.fromkeys(p for _, _, p in FOREIGN_KEYS)]).distinct()
+    orphans = (per_value.join(parents, ["parent", "v"], "left_anti")
+               .groupBy("child", "parent").agg(F.sum("n").alias("orphan_rows")))
+    declared = spark.createDataFrame([(f"{t}.{c}", p) for t, c, p in FOREIGN_KEYS], "child string, parent string")
+    return (declared.join(orphans, ["child", "parent"], "left")
+            .select("child", "parent", F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows")))
 
 
 def check_row_rules(spark: SparkSession, base: str) -> DataFrame:
