@@ -65,3 +65,10 @@ def test_conform_casts_and_fills_defaults(spark):
     from quarry.operators.quality import conform
     got = [tuple(r) for r in conform(loaded, declared, {"isprimary": False}).collect()]
     assert got == [(7, "0007", False), (None, "0010", False)]
+
+
+def test_orphan_count_counts_rows_and_passes_null(spark):
+    from quarry.operators.quality import orphan_count
+    child = spark.createDataFrame([(1,), (1,), (2,), (None,), (9,), (9,)], "v long")
+    parent = spark.createDataFrame([(1,), (2,)], "id long")
+    assert tuple(orphan_count(child, parent, "c.v", "p.id").first()) == ("c.v", "p.id", 2)
