@@ -186,8 +186,10 @@ def subject_pair_co_enrolment(spark: SparkSession, base: str, min_together: int
     """Pairs of subject codes taken together by a student in one semester, with support.
 
     Codes below the support threshold on their own cannot be in a frequent pair, so they
-    are removed first; pairs are then formed inside each (student, semester) basket,
-    which is bounded by one student's course load in a term.
+    are removed first; pairs are then formed inside each (student, semester) basket. A
+    basket holds distinct codes only, so its pairs are bounded by the square of the fixed
+    subject catalogue whatever the data volume, and in practice by one student's course
+    load in a term.
     """
     subjects = read_dimension(spark, base, "subjects").select(F.col("id").alias("subject"), "code")
     baskets = (read_table(spark, base, "course_enrolments").select("student", "course")
