@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,9 +61,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the checkpoint root for one run's written tables."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/quarry-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root; Spark's writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/quarry-{label}-{uuid.uuid4().hex[:12]}"
