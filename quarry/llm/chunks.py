@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
 # Unicode's White_Space characters. Python's own \s also holds U+001C to U+001F.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -13,19 +16,45 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 split_chunks = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
 
+# Letters whose case and composed form no normaliser disputes, and common marks after them.
+# Split patterns keep a leading space with the letters and put the marks in their own piece.
+_LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
+_word_and_marks = re.compile(f"( ?[{_LETTERS}]+)([.,;:!?]+)").fullmatch
+_plain_word = re.compile(f" ?[{_LETTERS}]+").fullmatch
+
+
+def word_encoder(tokenizer: Tokenizer, fold: bool) -> Callable[[str], list[int]]:
+    """Encode a chunk; plain words go straight to the byte-level model, past the splitting.
+
+    ``fold`` says that the tokenizer drops white space and case.
+    """
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    bytes_of = {code: spell(chr(code))[0][0] for code in range(256) if chr(code).isalpha() or code == 32}
+    model = tokenizer.model
+
+    def encode(chunk: str) -> list[int]:
+        if _plain_word(chunk):
+            word = chunk.lstrip(" ").lower() if fold else chunk
+            return [token.id for token in model.tokenize(word.translate(bytes_of))]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
+
+    return encode
+
+
 class ChunkTable(dict):
-    """Chunk to value: a fixed first tier, and misses that this worker has encoded.
+    """Chunk to a value that adds up: a fixed first tier, then what this worker has encoded.
 
     The second tier is dropped once it holds ``room`` chunks, so memory stays bounded. Very
     long chunks are encoded each time.
     """
 
-    def __init__(self, encode: Callable, frequent: dict | None = None, room: int = 800_000):
+    def __init__(self, encode: Callable, frequent: dict | None = None, room: int = 1_200_000):
         super().__init__(frequent or {})
         self.encode, self.frequent, self.room = encode, frequent or {}, room
 
     def __missing__(self, chunk: str):
-        value = self.encode(chunk)
+        parts = _word_and_marks(chunk)
+        value = self[parts[1]] + self[parts[2]] if parts else self.encode(chunk)
         if len(chunk) <= 64:
             if len(self) >= len(self.frequent) + self.room:
                 self.clear()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.chunks import ChunkTable, split_chunks, worker_table
+from quarry.llm.chunks import ChunkTable, split_chunks, word_encoder, worker_table
 
 
 def frequent_chunks(texts: DataFrame, slots: int = 32_768, per_task: int = 1_024) -> list[str]:
@@ -64,8 +64,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, slots:
 
     def lengths() -> ChunkTable:
         model, frequent = shared.value
-        encode = Tokenizer.from_str(model).encode
-        return ChunkTable(lambda chunk: len(encode(chunk, add_special_tokens=False).ids), frequent)
+        encode = word_encoder(Tokenizer.from_str(model), fold=False)
+        return ChunkTable(lambda chunk: len(encode(chunk)), frequent)
 
     key = uuid.uuid4().hex
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.chunks import ChunkTable, split_chunks, worker_table
+from quarry.llm.chunks import ChunkTable, split_chunks, word_encoder, worker_table
 from quarry.llm.tables import bucket_bounds, read_files, shuffle_partitions, write_files
 from quarry.session import new_work_dir
 
@@ -105,8 +105,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     key, end = uuid.uuid4().hex, np.array([end_id], "<u4").tobytes()
 
     def table() -> ChunkTable:
-        encode = Tokenizer.from_str(shared.value).encode
-        return ChunkTable(lambda chunk: np.array(encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+        encode = word_encoder(Tokenizer.from_str(shared.value), fold=True)
+        return ChunkTable(lambda chunk: np.array(encode(chunk), "<u4").tobytes())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = worker_table(key, table).__getitem__
