@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -41,27 +44,61 @@ def word_encoder(tokenizer: Tokenizer, fold: bool) -> Callable[[str], list[int]]
     return encode
 
 
+# Where Python or Arrow would cut or fold a text unlike the tokenizers: special tokens,
+# letters with several lower-case forms, separators that only they count as white space,
+# and the mark that the cutting below uses.
+_UNLIKE = "<\\||[\u0130\u03a3\\x1c-\\x1f]"
+_MARK = "\x00"
+_WORD_END = f"([^\\s\\x0b\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])([ \\t\\r\\n\\f])"
+
+
+def chunk_lists(texts: pa.Array, fold: bool) -> pa.ListArray:
+    """The chunks of each text; with ``fold``, in lower case and without white space."""
+    texts = texts.fill_null("")
+    odd = pc.match_substring_regex(texts, _UNLIKE if fold else _MARK)
+    plain = texts.filter(pc.invert(odd)) if odd.true_count else texts
+    if fold:
+        lists = pc.utf8_split_whitespace(pc.utf8_lower(plain))
+    else:
+        lists = pc.split_pattern(pc.replace_substring_regex(plain, _WORD_END, f"\\1{_MARK}\\2"), _MARK)
+    if odd.true_count:
+        slow = pa.array([split_chunks(t) for t in texts.filter(odd).to_pylist()], lists.type)
+        order = np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        lists = pa.concat_arrays([lists, slow]).take(pa.array(order))
+    return lists
+
+
 class ChunkTable(dict):
     """Chunk to a value that adds up: a fixed first tier, then what this worker has encoded.
 
-    The second tier is dropped once it holds ``room`` chunks, so memory stays bounded. Very
+    Once ``room`` further chunks are held, they become the older half; chunks that are still
+    in use come back from it and the rest go at the next turn, so memory stays bounded. Very
     long chunks are encoded each time.
     """
 
-    def __init__(self, encode: Callable, frequent: dict | None = None, room: int = 1_200_000):
+    def __init__(self, encode: Callable, frequent: dict | None = None, room: int = 300_000):
         super().__init__(frequent or {})
-        self.encode, self.frequent, self.room = encode, frequent or {}, room
+        self.encode, self.frequent, self.room, self.older = encode, frequent or {}, room, {}
 
     def __missing__(self, chunk: str):
-        parts = _word_and_marks(chunk)
-        value = self[parts[1]] + self[parts[2]] if parts else self.encode(chunk)
+        value = self.older.get(chunk)
+        if value is None:
+            parts = _word_and_marks(chunk)
+            value = self[parts[1]] + self[parts[2]] if parts else self.encode(chunk)
         if len(chunk) <= 64:
             if len(self) >= len(self.frequent) + self.room:
+                self.older = dict(self)
                 self.clear()
                 self.update(self.frequent)
             self[chunk] = value
         return value
 
+    def column(self, lists: pa.ListArray) -> tuple[list, np.ndarray, np.ndarray]:
+        """Values of the distinct chunks, which of them each chunk is, and the rows' bounds."""
+        coded = lists.flatten().dictionary_encode()
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+        return [self[c] for c in coded.dictionary.to_pylist()], coded.indices.to_numpy(), bounds
+
 
 _TABLES: dict = {}
 

@@ -13,12 +13,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.chunks import ChunkTable, split_chunks, word_encoder, worker_table
+from quarry.llm.chunks import ChunkTable, chunk_lists, word_encoder, worker_table
 
 
 def frequent_chunks(texts: DataFrame, slots: int = 32_768, per_task: int = 1_024) -> list[str]:
@@ -70,11 +71,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, slots:
     key = uuid.uuid4().hex
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = worker_table(key, lengths).__getitem__
+        known = worker_table(key, lengths)
         for batch in batches:
-            counts = [sum(map(look_up, split_chunks(t))) if t else 0 for t in batch.column(2).to_pylist()]
+            values, which, rows = known.column(chunk_lists(batch.column(2), fold=False))
+            counts = np.concatenate([[0], np.cumsum(np.array(values, np.int64)[which])])[rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+                [batch.column(0), batch.column(1), pa.array(np.diff(counts))], ["doc_id", "n_bytes", "n_tokens"]
             )
 
     sized = texts.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")

@@ -12,6 +12,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.chunks import ChunkTable, split_chunks, word_encoder, worker_table
+from quarry.llm.chunks import ChunkTable, chunk_lists, word_encoder, worker_table
 from quarry.llm.tables import bucket_bounds, read_files, shuffle_partitions, write_files
 from quarry.session import new_work_dir
 
@@ -102,20 +103,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     parts = shuffle_partitions(spark)
     bounds = bucket_bounds(docs.select("doc_id"), "doc_id", parts)
     shared = spark.sparkContext.broadcast(model)
-    key, end = uuid.uuid4().hex, np.array([end_id], "<u4").tobytes()
+    key, end = uuid.uuid4().hex, np.uint32(end_id)
 
     def table() -> ChunkTable:
         encode = word_encoder(Tokenizer.from_str(shared.value), fold=True)
-        return ChunkTable(lambda chunk: np.array(encode(chunk), "<u4").tobytes())
+        return ChunkTable(lambda chunk: array("I", encode(chunk)).tobytes())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = worker_table(key, table).__getitem__
+        known = worker_table(key, table)
         for batch in batches:
             owner = np.searchsorted(bounds, batch.column(0).fill_null(-2**63).to_numpy(), "right") - 1
-            packed = []
-            for text in batch.column(1).to_pylist():
-                ids = b"".join([*map(look_up, split_chunks(text or "")), end])
-                packed.append(struct.pack("<I", len(ids) // 4) + pack(np.frombuffer(ids, "<u4"), bits))
+            values, which, rows = known.column(chunk_lists(batch.column(1), fold=True))
+            sizes = np.array([len(v) // 4 for v in values], np.int32)
+            lists = pa.ListArray.from_arrays(
+                np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.frombuffer(b"".join(values), "<u4")
+            )
+            ids = lists.take(pa.array(which)).flatten().to_numpy()
+            places = np.concatenate([[0], np.cumsum(sizes[which], dtype=np.int64)])[rows]
+            packed = [
+                struct.pack("<I", b - a + 1) + pack(np.append(ids[a:b], end).astype("<u4"), bits)
+                for a, b in zip(places[:-1], places[1:], strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.maximum(owner, 0), pa.int32()), batch.column(0), pa.array(packed, pa.binary())],
                 ["part", "doc_id", "packed"],
