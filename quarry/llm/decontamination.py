@@ -62,10 +62,11 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold
     widths = [row.width for row in wanted.select("width").distinct().collect()] or [width]
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    found = (
+    found = materialise(
         texts.select("doc_id", "copy", _words("text").alias("words"))
         .select("doc_id", "copy", F.explode(F.concat(*[_shingles("words", w, hashed=True) for w in widths])).alias("hash"))
-        .join(sketches, "hash").select(F.col("doc_id").alias("id"), F.col("copy").alias("same"), "item_id").distinct()
+        .join(sketches, "hash").select(F.col("doc_id").alias("id"), F.col("copy").alias("same"), "item_id").distinct(),
+        "candidates",
     )
     pairs = texts.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("same")))
     checked = (

@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.words import coded_words
+
 SLOT_BITS = 20
 _PAIR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -24,13 +25,7 @@ _PAIR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and slot of every n-gram occurrence, for an Arrow column of texts; null is empty."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pN]+", " ")
-    lists = pc.utf8_split_whitespace(spaced)
-    sizes = pc.list_value_length(lists).to_numpy()
-    coded = lists.flatten().dictionary_encode()
-    known = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-    words, row = known[coded.indices.to_numpy()], np.repeat(np.arange(len(sizes)), sizes)
-    real = words != np.uint64(xxhash.xxh64_intdigest(""))
-    words, row = words[real], row[real]
+    _, _, words, row = coded_words(pc.utf8_split_whitespace(spaced))
     rows, grams = [row], [words]
     for skip, factor in ((1, _PAIR), (2, _SKIP)):
         same = row[skip:] == row[:-skip]
