@@ -25,7 +25,7 @@ from quarry.llm.tables import shuffle_partitions
 from quarry.llm.words import coded_words
 
 WINDOW = 13
-GRAM = 4
+GRAM = 3
 _SLICE_BYTES = 8 << 20
 _SPANS = "doc_id long, copy int, first int, last int"
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -112,14 +112,14 @@ def _packed(docs: pa.RecordBatch, packs: int) -> Iterator[pa.RecordBatch]:
     places = np.arange(ends[-1]) + np.repeat(start - (ends - size), size)
     bounds = np.r_[np.flatnonzero(np.r_[True, pack[1:] != pack[:-1]]), len(pack)]
     cuts = np.r_[0, ends][bounds].astype(np.int32)
-    texts = pc.binary_join(pa.ListArray.from_arrays(cuts, distinct.take(pa.array(codes[places]))), " ")
+    texts = pc.binary_join(pa.ListArray.from_arrays(cuts, distinct.take(pa.array(codes[places]))), " ").cast(pa.binary())
     squeeze = zstandard.ZstdCompressor(level=1).compress
     owner, blobs = row[start], []
     for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         own = owner[a:b]
         head = [np.array([b - a], "<i8"), ids[own].astype("<i8"), copies[own].astype("<i4"),
                 (start[a:b] - origin[own]).astype("<i4"), size[a:b].astype("<i4")]
-        blobs.append(squeeze(b"".join([*(x.tobytes() for x in head), texts[k].as_py().encode()])))
+        blobs.append(squeeze(b"".join([*(x.tobytes() for x in head), texts[k].as_py()])))
     none = pa.nulls(len(blobs), pa.int32())
     yield pa.RecordBatch.from_arrays(
         [pa.array(pack[bounds[:-1]]), pa.array(blobs, pa.binary()), pa.nulls(len(blobs), pa.int64()), none, none, none],
@@ -134,9 +134,9 @@ def _settle(blobs: list[bytes]) -> pa.RecordBatch:
         data = zstandard.decompress(blob)
         n = int(np.frombuffer(data, "<i8", 1)[0])
         heads.append((np.frombuffer(data, "<i8", n, 8), *(np.frombuffer(data, "<i4", n, 8 + 8 * n + 4 * n * k) for k in range(3))))
-        texts.append(data[8 + 20 * n:].decode())
+        texts.append(data[8 + 20 * n:])
     doc, copy, start, size = (np.concatenate(x) for x in zip(*heads, strict=True))
-    _, _, words, _ = coded_words(pc.ascii_split_whitespace(pa.array(texts, pa.string())))
+    _, _, words, _ = coded_words(pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string())))
     part = np.repeat(np.arange(len(size)), size)
     count = max(0, len(words) - WINDOW + 1)
     at = np.flatnonzero(part[:count] == part[WINDOW - 1:][:count])
