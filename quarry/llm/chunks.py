@@ -52,19 +52,23 @@ _MARK = "\x00"
 _WORD_END = f"([^\\s\\x0b\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])([ \\t\\r\\n\\f])"
 
 
-def chunk_lists(texts: pa.Array, fold: bool) -> pa.ListArray:
-    """The chunks of each text; with ``fold``, in lower case and without white space."""
+def chunk_lists(texts: pa.Array, fold: bool, ends: str = _WORD_END, slow: Callable = split_chunks) -> pa.ListArray:
+    """The chunks of each text; with ``fold``, in lower case and without white space.
+
+    ``ends`` matches a chunk's last character and the next one's first, each as a group.
+    ``slow`` cuts the few texts that hold characters this way can't tell apart.
+    """
     texts = texts.fill_null("")
     odd = pc.match_substring_regex(texts, _UNLIKE if fold else _MARK)
     plain = texts.filter(pc.invert(odd)) if odd.true_count else texts
     if fold:
         lists = pc.utf8_split_whitespace(pc.utf8_lower(plain))
     else:
-        lists = pc.split_pattern(pc.replace_substring_regex(plain, _WORD_END, f"\\1{_MARK}\\2"), _MARK)
+        lists = pc.split_pattern(pc.replace_substring_regex(plain, ends, f"\\1{_MARK}\\2"), _MARK)
     if odd.true_count:
-        slow = pa.array([split_chunks(t) for t in texts.filter(odd).to_pylist()], lists.type)
+        rest = pa.array([slow(t) for t in texts.filter(odd).to_pylist()], lists.type)
         order = np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
-        lists = pa.concat_arrays([lists, slow]).take(pa.array(order))
+        lists = pa.concat_arrays([lists, rest]).take(pa.array(order))
     return lists
 
 

@@ -35,12 +35,13 @@ def _shingles(words: str, width: Column | int, hashed: bool) -> Column:
 
 
 def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Pairs of a document and an item that it contains: doc_id, item_id, shared, shingles, containment.
+    """Pairs of a document and an item that it contains: doc_id, copy, item_id, shared, shingles, containment.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other
     columns are ignored. An item of fewer than ``width`` words is one shingle of all of them;
-    an item without words occurs nowhere. Case and punctuation don't count. One row per pair
-    of ids: repeated rows give the best of their containments. Null ids stay as one id.
+    an item without words occurs nowhere. Case and punctuation don't count. Repeated
+    rows count once; ``copy``, a hash of the text, tells different rows of one doc_id apart.
+    Repeated item ids give the best of their containments. Null ids stay as one id.
     """
     sized = items.select("item_id", _words("text").alias("words")).where(F.size("words") > 0).withColumn(
         "width", F.least(F.size("words"), F.lit(width))
@@ -70,20 +71,31 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold
     )
     pairs = texts.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("same")))
     checked = (
-        pairs.select("doc_id", F.col("item_id").alias("item"), _words("text").alias("words"))
+        pairs.select("doc_id", "copy", F.col("item_id").alias("item"), _words("text").alias("words"))
         .join(wanted, F.col("item").eqNullSafe(F.col("item_id")))
-        .select("doc_id", "item_id", F.size("texts").alias("shingles"),
+        .select("doc_id", "copy", "item_id", F.size("texts").alias("shingles"),
                 F.size(F.array_intersect("texts", _shingles("words", "width", hashed=False))).alias("shared"))
     )
     return (
         checked.where(F.col("shared") >= F.lit(threshold) * F.col("shingles") - 1e-9)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "copy", "item_id")
         .agg(F.max_by("shared", F.col("shared") / F.col("shingles")).alias("shared"),
              F.max_by("shingles", F.col("shared") / F.col("shingles")).alias("shingles"))
         .withColumn("containment", F.col("shared") / F.col("shingles"))
     )
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` without those that contain any of ``items``; all columns stay."""
+    leaks = contained_items(docs, items, width, threshold).select(
+        F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")
+    ).distinct()
+    leaks = materialise(leaks, "leaks")
+    return docs.join(
+        leaks, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_copy")), "left_anti"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items contained in documents, over all of both tables."""
     docs, items = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "benchmark"))

@@ -42,14 +42,18 @@ def fingerprint(text: str | None, width: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every row of ``docs``."""
+    """doc_id, copy (a hash of the text) and the fingerprint's bits (a signed long) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(t, width) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "bits"])
+            values = np.array([fingerprint(t, width) for t in batch.column(2).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(values.view(np.int64))], ["doc_id", "copy", "bits"]
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, bits long")
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, copy long, bits long"
+    )
 
 
 def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
@@ -103,14 +107,14 @@ def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
-    """Fingerprint and group of every document: doc_id, fingerprint (hex), component_id.
+    """Fingerprint and group of every document: doc_id, fingerprint (hex), component_id, copy.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest doc_id that links reach, its own included. ``docs`` needs
     ``doc_id`` (integer) and ``text``; other columns are ignored. Null and empty texts have
     fingerprint zero, which links like any other. Repeated rows give repeated rows. A null
     doc_id names no group but gets the group of its fingerprint, or null where no document
-    with an id has that.
+    with an id has that. ``copy`` is a hash of the text that tells rows of one doc_id apart.
     """
     rows = materialise(fingerprints(docs, width), "fingerprints")
     prints = rows.groupBy("bits").agg(F.min(F.col("doc_id").cast("long")).alias("doc")).where("doc IS NOT NULL")
@@ -119,8 +123,26 @@ def near_copy_groups(docs: DataFrame, width: int = 3, distance: int = 2) -> Data
         "bits", F.coalesce("root", "doc").alias("component_id")
     )
     return rows.join(groups, "bits", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "copy"
+    )
+
+
+def one_of_each_group(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with one document of each near-copy group: the one with the smallest doc_id.
+
+    All columns stay. Of repeated rows one stays. Documents without an id give way to those
+    with one; among themselves, one of each fingerprint stays.
+    """
+    groups = near_copy_groups(docs, width, distance)
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "copy")
+    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    kept = groups.groupBy("component_id", alone).agg(F.min(first).alias("row")).select(
+        F.col("row.doc_id").alias("_id"), F.col("row.copy").alias("_copy")
     )
+    named = docs.withColumn("_text", F.xxhash64("text"))
+    return named.join(
+        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy")), "left_semi"
+    ).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

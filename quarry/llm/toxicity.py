@@ -104,6 +104,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_384) -> tuple[np.nd
     return model.slot.to_numpy(np.int32), model.weight.to_numpy(np.float32), bias
 
 
+def _scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    row, slot = features(texts)
+    hit = np.flatnonzero(weights[slot])
+    present = np.unique(row[hit].astype(np.int64) << SLOT_BITS | slot[hit])
+    total = np.bincount(present >> SLOT_BITS, weights[present & (1 << SLOT_BITS) - 1], len(texts))
+    return 1 / (1 + np.exp(-np.clip(total + bias, -30, 30)))
+
+
+def _dense(model: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, float]:
+    weights = np.zeros(1 << SLOT_BITS, np.float32)
+    weights[model[0]] = model[1]
+    return weights, model[2]
+
+
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], threshold: float = 0.3) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from ``threshold`` up) of every row's whole text.
 
@@ -113,22 +127,28 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], threshol
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, values, bias = shared.value
-        weights = np.zeros(1 << SLOT_BITS, np.float32)
-        weights[at] = values
+        weights, bias = _dense(shared.value)
         for batch in batches:
-            row, slot = features(batch.column(1))
-            hit = np.flatnonzero(weights[slot])
-            present = np.unique(row[hit].astype(np.int64) << SLOT_BITS | slot[hit])
-            total = np.bincount(present >> SLOT_BITS, weights[present & (1 << SLOT_BITS) - 1], batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total + bias, -30, 30))))], ["doc_id", "score"]
-            )
+            scores = pa.array(_scores(batch.column(1), weights, bias))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
     rows = docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def without_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], threshold: float = 0.3) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, bias = _dense(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), weights, bias) < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training: a fixed quarter, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
