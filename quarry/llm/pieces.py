@@ -9,6 +9,7 @@ decode to the same text.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -23,8 +24,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quarry.llm.chunks import ChunkTable, chunk_lists, worker_table
+from quarry.llm.words import slices
 
 SPACE = "▁"
+# Stands for a text's own U+2581 while merging; no piece holds a line break.
+_OWN = "\n" + SPACE
+_letter_and_mark = re.compile("[A-Za-z\xc0-\xff][.,;:!?]").search
 
 
 class Merger:
@@ -40,42 +45,50 @@ class Merger:
         self.limit, self.seed = int(dropout * (1 << 32)), seed
 
     def __call__(self, chunk: str) -> list[int]:
-        known = self.pieces
+        known, get = self.pieces, self.pieces.get
         # A text's own U+2581 is spelled in bytes, so that decoding tells it from a space.
-        parts: list[str | None] = ["" if c == SPACE else SPACE if c == " " else c for c in chunk]
+        parts: list = (
+            [_OWN if c == SPACE else SPACE if c == " " else c for c in chunk] if SPACE in chunk
+            else [*chunk.replace(" ", SPACE)]
+        )
         last = len(parts)
-        after, before = list(range(1, last + 1)), list(range(-1, last - 1))
+        after, before = [*range(1, last + 1)], [*range(-1, last - 1)]
         agenda = []
-        for k in range(last - 1):
-            found = known.get(parts[k] + parts[k + 1]) if parts[k] and parts[k + 1] else None
+        for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)):
+            found = get(a + b)
             if found:
-                agenda.append((found[0], k, parts[k] + parts[k + 1]))
+                agenda.append((found[0], k, a + b))
         heapify(agenda)
-        key = xxhash.xxh64_intdigest(chunk.encode(), self.seed) if self.limit else 0
+        key = xxhash.xxh64_intdigest(chunk, self.seed) if self.limit else 0
         while agenda:
             _, k, piece = heappop(agenda)
-            right = after[k] if parts[k] else last
-            if right == last or parts[k] is None or not parts[right] or parts[k] + parts[right] != piece:
+            part, right = parts[k], after[k]
+            if part is None or right == last or part + parts[right] != piece:
                 continue
             if self.limit:
                 draw = (key ^ (known[piece][1] * 0x9E3779B97F4A7C15 + k * 0xC2B2AE3D27D4EB4F)) * 0xD6E8FEB86659FD93
                 if (draw >> 32 & 0xFFFFFFFF) < self.limit:
                     continue
             parts[k], parts[right] = piece, None
-            after[k] = after[right]
-            if after[k] < last:
-                before[after[k]] = k
-            for a, b in ((before[k], k), (k, after[k])):
-                if a >= 0 and b < last and parts[a] and parts[b]:
-                    found = known.get(parts[a] + parts[b])
-                    if found:
-                        heappush(agenda, (found[0], a, parts[a] + parts[b]))
+            right = after[k] = after[right]
+            if right < last:
+                before[right] = k
+                found = get(piece + parts[right])
+                if found:
+                    heappush(agenda, (found[0], k, piece + parts[right]))
+            left = before[k]
+            if left >= 0:
+                found = get(parts[left] + piece)
+                if found:
+                    heappush(agenda, (found[0], left, parts[left] + piece))
         ids: list[int] = []
-        for k, part in enumerate(parts):
-            if part in known:
-                ids.append(known[part][1])
-            elif part is not None:
-                ids += [self.bytes[b] for b in (part or SPACE).encode()]
+        for part in parts:
+            if part is not None:
+                found = get(part)
+                if found:
+                    ids.append(found[1])
+                else:
+                    ids += [self.bytes[b] for b in (SPACE if part == _OWN else part).encode()]
         return ids
 
 
@@ -117,13 +130,14 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
     def tables() -> tuple[list[ChunkTable], pa.Array]:
         def table(k: int) -> ChunkTable:
             merge = Merger(shared.value, dropout, seed * 1_000 + k)
-            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=200_000, marks_apart=False)
+            apart = not any(map(_letter_and_mark, merge.pieces))
+            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=200_000, marks_apart=apart)
 
         return [table(k) for k in range(variants)], piece_bytes(shared.value)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, pieces = worker_table(key, tables)
-        for batch in batches:
+        for batch in slices(batches, text=2):
             drawn = batch.column(1).to_numpy()
             for variant, table in enumerate(known):
                 rows = batch.filter(pa.array(drawn == variant))

@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import shuffle_partitions
-from quarry.llm.words import coded_words
+from quarry.llm.words import coded_words, slices
 
 WINDOW = 13
 GRAM = 3
-_SLICE_BYTES = 8 << 20
 _SPANS = "doc_id long, copy int, first int, last int"
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -158,11 +157,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     packs = 2 * parts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch.column(2)).fill_null(0).to_numpy())
-            bounds = np.flatnonzero(np.diff(sizes // _SLICE_BYTES, prepend=-1, append=1 << 60))
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                yield from _packed(batch.slice(a, b - a), packs)
+        for batch in slices(batches, text=2):
+            yield from _packed(batch, packs)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> Iterator[tuple[int, bytes]]:

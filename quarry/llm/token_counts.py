@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.chunks import ChunkTable, chunk_lists, word_encoder, worker_table
+from quarry.llm.words import slices
 
 
 def frequent_chunks(texts: DataFrame, slots: int = 32_768, per_task: int = 1_024) -> list[str]:
@@ -72,7 +73,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, slots:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = worker_table(key, lengths)
-        for batch in batches:
+        for batch in slices(batches, text=2):
             values, which, rows = known.column(chunk_lists(batch.column(2), fold=False))
             counts = np.concatenate([[0], np.cumsum(np.array(values, np.int64)[which])])[rows]
             yield pa.RecordBatch.from_arrays(

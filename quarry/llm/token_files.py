@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.chunks import ChunkTable, chunk_lists, word_encoder, worker_table
 from quarry.llm.tables import bucket_bounds, read_files, shuffle_partitions, write_files
+from quarry.llm.words import slices
 from quarry.session import new_work_dir
 
 BLOCK = 65_536
@@ -111,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = worker_table(key, table)
-        for batch in batches:
+        for batch in slices(batches, text=1):
             owner = np.searchsorted(bounds, batch.column(0).fill_null(-2**63).to_numpy(), "right") - 1
             values, which, rows = known.column(chunk_lists(batch.column(1), fold=True))
             sizes = np.array([len(v) // 4 for v in values], np.int32)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import coded_words
+from quarry.llm.words import coded_words, slices
 
 SLOT_BITS = 20
 _PAIR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -79,7 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 16_384) -> tuple[np.nd
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text=1):
             row, slot = features(batch.column(1))
             pairs = np.unique(row.astype(np.int64) << SLOT_BITS | slot)
             bounds = np.searchsorted(pairs >> SLOT_BITS, np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -128,7 +128,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], threshol
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = _dense(shared.value)
-        for batch in batches:
+        for batch in slices(batches, text=1):
             scores = pa.array(_scores(batch.column(1), weights, bias))
             yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
@@ -143,7 +143,7 @@ def without_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float],
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = _dense(shared.value)
-        for batch in batches:
+        for batch in slices(batches, text=place):
             yield batch.filter(pa.array(_scores(batch.column(place), weights, bias) < threshold))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
 
+SLICE_BYTES = 8 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to about ``SLICE_BYTES`` of column ``text``, which bounds what a step holds."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(), dtype=np.int64)
+        bounds = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1, append=1 << 60))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
+
+
 def coded_words(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words; then for each word which of those it is, its 64-bit hash and its row.
 
