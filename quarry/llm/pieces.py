@@ -59,16 +59,15 @@ class Merger:
             if found:
                 agenda.append((found[0], k, a + b))
         heapify(agenda)
-        key = xxhash.xxh64_intdigest(chunk, self.seed) if self.limit else 0
+        limit = self.limit
+        key = xxhash.xxh64_intdigest(chunk, self.seed) if limit else 0
         while agenda:
             _, k, piece = heappop(agenda)
             part, right = parts[k], after[k]
             if part is None or right == last or part + parts[right] != piece:
                 continue
-            if self.limit:
-                draw = (key ^ (known[piece][1] * 0x9E3779B97F4A7C15 + k * 0xC2B2AE3D27D4EB4F)) * 0xD6E8FEB86659FD93
-                if (draw >> 32 & 0xFFFFFFFF) < self.limit:
-                    continue
+            if limit and (key * (2 * known[piece][1] + 1) >> (k & 31)) & 0xFFFFFFFF < limit:
+                continue
             parts[k], parts[right] = piece, None
             right = after[k] = after[right]
             if right < last:
@@ -131,7 +130,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
         def table(k: int) -> ChunkTable:
             merge = Merger(shared.value, dropout, seed * 1_000 + k)
             apart = not any(map(_letter_and_mark, merge.pieces))
-            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=400_000, marks_apart=apart)
+            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=150_000, marks_apart=apart)
 
         return [table(k) for k in range(variants)], piece_bytes(shared.value)
 
