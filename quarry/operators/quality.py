@@ -87,7 +87,7 @@ def result_diff(result: DataFrame, expected: DataFrame) -> DataFrame:
 
 def scalar_check(result: DataFrame, expected) -> DataFrame:
     """Compare a one-value result with an expected value (a literal or a one-value
-    DataFrame), NULL-safe: ``correct`` or ``incorrect result``."""
+    DataFrame), NULL-safe: ``correct`` or ``incorrect result``. Several rows are never correct."""
     got = result.select(F.col(result.columns[0]).cast("string").alias("v"), F.lit(True).alias("_got"))
     if isinstance(expected, DataFrame):
         want = expected.select(F.col(expected.columns[0]).cast("string").alias("v"), F.lit(False).alias("_got"))
@@ -95,6 +95,7 @@ def scalar_check(result: DataFrame, expected) -> DataFrame:
         want = result.sparkSession.createDataFrame(
             [(None if expected is None else str(expected), False)], "v string, _got boolean")
     both = got.unionByName(want).agg(F.first(F.when(F.col("_got"), F.col("v")), True).alias("value"),
-                                     F.first(F.when(~F.col("_got"), F.col("v")), True).alias("expected"))
-    same = F.col("value").eqNullSafe(F.col("expected"))
+                                     F.first(F.when(~F.col("_got"), F.col("v")), True).alias("expected"),
+                                     F.count_if("_got").alias("rows"), F.count_if(~F.col("_got")).alias("wanted"))
+    same = F.col("value").eqNullSafe(F.col("expected")) & (F.greatest("rows", "wanted") <= 1)
     return both.select("value", "expected", F.when(same, F.lit("correct")).otherwise(F.lit("incorrect result")).alias("result"))

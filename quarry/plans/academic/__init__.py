@@ -1 +1 @@
-"""Reports, record views and checks over the enrolment database extract."""
+"""Reports, record views and checks over the enrolment extract."""

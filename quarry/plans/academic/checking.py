@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from importlib import resources
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,14 +45,15 @@ def course_enrolments_merge(spark: SparkSession, base: str, table_path_out: str
 DECLARED_DEFAULTS = {"affiliations": {"isprimary": False}}
 
 
-def conform_to_schema(spark: SparkSession, base: str) -> DataFrame:
-    """Conform the nine tables as stored to their declared schemas and report, per declared
+def conform_to_schema(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the nine tables conformed to their declared schemas and report, per declared
     column: stored type, values that fail the cast (they become NULL) and whether the
     column was missing and filled with its declared default. One aggregate scan per table."""
-    parts = []
+    parts, out = [], (out_dir or new_work_dir(spark, "conformed")).rstrip("/")
     for name in ACADEMIC_TABLES:
         stored = spark.read.parquet(table_path(base, name))
         declared: StructType = TABLES[name]
+        conformed_table(spark, base, name).write.mode("overwrite").parquet(f"{out}/{name}")
         stored_types = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
         failures = []
         for f in declared.fields:
@@ -123,8 +125,18 @@ def write_expected(spark: SparkSession, base: str, expected_dir: str) -> None:
 
 def academic_report_suite(spark: SparkSession, base: str, expected_dir: str | None = None) -> DataFrame:
     """Run the twelve reports with default parameters and check each against its expected
-    rows, as distinct row sets compared by position."""
-    return reduce(lambda a, b: a.unionByName(b), [check_report(spark, base, n, expected_dir) for n in SUITE_REPORTS])
+    rows, as distinct row sets compared by position. A report whose tables or expected rows
+    are missing gets the verdict ``missing input``; the others still run."""
+    def verdict(name: str) -> DataFrame:
+        try:
+            return check_report(spark, base, name, expected_dir)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([(name, None, None, "missing input")],
+                                         "test string, n_excess long, n_missing long, result string")
+
+    return reduce(lambda a, b: a.unionByName(b), map(verdict, SUITE_REPORTS))
 
 
 def result_diff(spark: SparkSession, base: str, name: str = "top_students_by_average") -> DataFrame:

@@ -20,14 +20,21 @@ def course_terms(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").alias("course"), "subject", "semester")
 
 
-def enrolments_in_courses(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+def enrolments_in_courses(spark: SparkSession, base: str, *columns: str,
+                          semesters: DataFrame | None = None) -> DataFrame:
     """De-duplicated enrolments joined to their course's subject and semester.
 
+    With ``semesters`` only enrolments in their courses count; the others go before the
+    de-duplication shuffles anything.
+
     Enrolments naming no course drop out. courses grows with the data, so the join is
     left to the planner (sort-merge, or broadcast when runtime statistics allow it).
     """
-    enr = distinct_enrolments(spark, base, *columns)
-    return enr.join(course_terms(spark, base), "course")
+    courses = course_terms(spark, base)
+    if semesters is not None:
+        courses = courses.join(semesters, "semester", "left_semi")
+    enr = distinct_enrolments(spark, base, *columns, courses=None if semesters is None else courses)
+    return enr.join(courses, "course")
 
 
 def students_with_type(spark: SparkSession, base: str) -> DataFrame:

@@ -123,8 +123,8 @@ def subject_offering_coverage(spark: SparkSession, base: str, prefix: str = "",
     """Codes offered in every main term of a year range (relational division), with offerings."""
     codes = codes_offered_every_term(spark, base, prefix, first_year, last_year)
     offered = main_term_courses(spark, base).select("code", "year", "term").distinct()
-    return (offered.join(codes, "code", "left_semi")
-            .groupBy("code").agg(F.count(F.lit(1)).alias("offerings")))
+    return (codes.join(offered.withColumn("offering", F.lit(1)), "code", "left")
+            .groupBy("code").agg(F.count("offering").alias("offerings")))
 
 
 def student_transcripts(spark: SparkSession, base: str) -> DataFrame:

@@ -181,8 +181,8 @@ def unit_peak_intl_year(spark: SparkSession, base: str) -> DataFrame:
 def top_students_by_average(spark: SparkSession, base: str, year: int = 2011, term: str = "S1",
                             min_marks: int = 3, k: int = 10) -> DataFrame:
     """Students with at least ``min_marks`` marks in a semester whose rounded average is top-k, ties kept."""
-    rows = (enrolments_in_courses(spark, base, "mark").filter(F.col("mark") >= 0)
-            .join(semester_ids(spark, base, year, term), "semester", "left_semi"))
+    rows = enrolments_in_courses(
+        spark, base, "mark", semesters=semester_ids(spark, base, year, term)).filter(F.col("mark") >= 0)
     averages = (rows.groupBy("student").agg(F.count(F.lit(1)).alias("n"), F.sum("mark").alias("total"))
                 .filter(F.col("n") >= min_marks)
                 .select("student", rounded_ratio("total", "n", 2, 5).alias("avg_mark")))
@@ -194,8 +194,8 @@ def top_students_by_average(spark: SparkSession, base: str, year: int = 2011, te
 def academic_standing(spark: SparkSession, base: str, year: int = 2011, term: str = "S1",
                       prefix: str = "313", pass_mark: int = 50) -> DataFrame:
     """Standing of a cohort (uid prefix) in one semester from how many courses they passed."""
-    rows = (enrolments_in_courses(spark, base, "mark").filter(F.col("mark") >= 0)
-            .join(semester_ids(spark, base, year, term), "semester", "left_semi"))
+    rows = enrolments_in_courses(
+        spark, base, "mark", semesters=semester_ids(spark, base, year, term)).filter(F.col("mark") >= 0)
     cohort = (read_table(spark, base, "people").filter(starts_with_text("uid", prefix))
               .select(F.col("id").alias("student"), "uid", "name"))
     counts = (rows.join(cohort.select("student"), "student", "left_semi")
@@ -220,7 +220,11 @@ def codes_offered_every_term(spark: SparkSession, base: str, prefix: str, first_
     required = (read_dimension(spark, base, "semesters")
                 .filter(F.col("year").between(first_year, last_year) & F.col("term").isin(*terms))
                 .select("year", "term").distinct())
-    offered = main_term_courses(spark, base, terms).filter(F.col("code").startswith(prefix))
+    # Codes with courses only in other terms are candidates too: an empty requirement admits them.
+    subjects = read_dimension(spark, base, "subjects").select(F.col("id").alias("subject"), "code")
+    semesters = read_dimension(spark, base, "semesters").select(F.col("id").alias("semester"), "year", "term")
+    offered = (course_terms(spark, base).join(subjects.filter(F.col("code").startswith(prefix)), "subject")
+               .join(semesters, "semester", "left"))
     return relational_division(offered, required, ["code"], ["year", "term"])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.labels import parse_date
 from quarry.functions.literals import parse_literal_list, sorted_field_text
 from quarry.operators.relational import natural_join, scalar_value
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 # Columns of the prepared film table, in output order.
@@ -76,6 +77,12 @@ def film_prepare(spark: SparkSession, base: str) -> DataFrame:
           else F.col(c) for c in PREPARED_COLUMNS])
 
 
+def film_prepare_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the joined films as CSV and the prepared table, then return the prepared rows in order."""
+    write_film_outputs(spark, base, out_dir or new_work_dir(spark, "films"))
+    return film_prepare(spark, base)
+
+
 def write_film_outputs(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
     """Write the joined films as CSV (header, no row-number column) and the prepared table.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Marker of a NULL field in a tab-separated bulk file.
 TSV_NULL = "\\N"
@@ -54,9 +54,12 @@ def tsv_bulk_load(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Load tab-separated rows into a typed table: \\N is NULL, text keeps leading zeros.
 
     Every field is read as text, unescaped, then cast to its declared type, so a code
-    like ``0007`` stays text and numbers are parsed only where the schema says so.
+    like ``0007`` stays text and numbers are parsed only where the schema says so. An empty
+    field is empty text, not NULL.
     """
-    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(as_text).option("sep", "\t").option("quote", "\u0000").option("nullValue", TSV_NULL)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return raw.select(*[_unescape(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    fields = F.split("value", "\t", -1)
+    text = [F.try_element_at(fields, F.lit(k + 1)) for k in range(len(schema.fields))]
+    return spark.read.text(path).select(*[
+        F.when(t != TSV_NULL, _unescape(t)).cast(f.dataType).alias(f.name)
+        for t, f in zip(text, schema.fields, strict=True)
+    ])

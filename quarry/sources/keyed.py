@@ -2,7 +2,7 @@
 
 Rows are spread over hash buckets of the key. A merge rewrites only the buckets that its
 rows touch, into a new version folder, then commits a manifest naming the folder of
-every bucket; readers take the newest committed manifest. A stopped merge leaves the
+every bucket; readers take the newest complete manifest. A stopped merge leaves the
 previous version current, and merging rows that are already present rewrites those
 buckets with the same content.
 """
@@ -35,7 +35,9 @@ class KeyedTable:
             commits = self.spark.read.option("basePath", f"{self.path}/commits").parquet(f"{self.path}/commits")
         except AnalysisException:
             return 0, {}
-        latest = commits.agg(F.max("version")).first()[0]
+        # A manifest says how many rows it has, so one that a stop left partial doesn't count.
+        whole = commits.groupBy("version").agg(F.count("*").alias("found"), F.max("entries").alias("entries"))
+        latest = whole.where("found = entries").agg(F.max("version")).first()[0]
         if latest is None:
             return 0, {}
         # One row per bucket: the manifest is bounded by the bucket count.
@@ -43,7 +45,10 @@ class KeyedTable:
         return latest, {r.bucket: r.holder for r in rows}
 
     def read(self) -> DataFrame:
-        _, manifest = self._manifest()
+        return self._read(self._manifest()[1])
+
+    def _read(self, manifest: dict[int, int]) -> DataFrame:
+        """The rows of the buckets that ``manifest`` names; other buckets' files stay closed."""
         if not manifest:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.path}/data/version={v}/bucket={b}" for b, v in sorted(manifest.items())]
@@ -60,7 +65,7 @@ class KeyedTable:
         written = {r.bucket for r in touched.collect()}
         if not written:
             return current
-        existing = self.read().withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi")
+        existing = self._read({b: v for b, v in manifest.items() if b in written}).withColumn("bucket", self._bucket())
         # Hash-partitioning on the bucket lets the per-key reduction run without another
         # shuffle and writes one file per bucket.
         combined = existing.unionByName(incoming).repartition("bucket")
@@ -71,7 +76,7 @@ class KeyedTable:
         holders = dict(manifest)
         holders.update({b: version for b in written})
         now = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(b, v, now) for b, v in sorted(holders.items())],
-                                    "bucket int, holder int, committed_at timestamp")
-         .write.mode("overwrite").parquet(f"{self.path}/commits/version={version}"))
+        (self.spark.createDataFrame([(b, v, now, len(holders)) for b, v in sorted(holders.items())],
+                                    "bucket int, holder int, committed_at timestamp, entries int")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/version={version}"))
         return version

@@ -106,7 +106,7 @@ TABLES = {
     "affiliations": AFFILIATIONS,
 }
 
-# Enrolment-database tables, in dependency order.
+# Enrolment tables, in dependency order.
 ACADEMIC_TABLES = [
     "people", "orgunits", "semesters", "programs", "subjects", "courses",
     "course_enrolments", "program_enrolments", "affiliations",

@@ -29,14 +29,18 @@ def read_dimension(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def distinct_enrolments(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+def distinct_enrolments(spark: SparkSession, base_dir: str, *columns: str,
+                         courses: DataFrame | None = None) -> DataFrame:
     """course_enrolments with exact repeats collapsed.
 
     Rows equal in (student, course) are copies, so de-duplicating on that pair is the
     same as de-duplicating whole rows, and the shuffle hashes on both columns, which
-    spreads even the largest course over many tasks.
+    spreads even the largest course over many tasks. ``courses`` (column ``course``) keeps
+    only their enrolments, before anything is shuffled for de-duplication.
     """
     df = read_table(spark, base_dir, "course_enrolments")
+    if courses is not None:
+        df = df.join(courses.select("course"), "course", "left_semi")
     keep = list(dict.fromkeys(["student", "course", *columns]))
     return df.select(*keep).dropDuplicates(["student", "course"])
 

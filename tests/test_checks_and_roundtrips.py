@@ -104,3 +104,29 @@ def test_suite_against_expected_tsv_files(spark, tmp_path):
     got = {r.test: r.result for r in checking.academic_report_suite(spark, base, expected).collect()}
     assert got["unit_peak_intl_year"] == "incorrect result tuples"
     assert all(v == "correct" for k, v in got.items() if k != "unit_peak_intl_year")
+
+
+def test_several_rows_are_never_a_correct_scalar(spark):
+    assert scalar_check(spark.createDataFrame([(5,), (7,)], "v int"), 5).first()["result"] == "incorrect result"
+
+
+def test_tsv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    from quarry.sources.files import tsv_bulk_load, tsv_write
+    rows = [("", "a\tb"), (None, "")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    tsv_write(df, str(tmp_path / "t"))
+    assert {tuple(r) for r in tsv_bulk_load(spark, str(tmp_path / "t"), df.schema).collect()} == set(rows)
+
+
+def test_suite_reports_a_missing_input(spark, tmp_path):
+    got = checking.academic_report_suite(spark, _base("sf0.001"), str(tmp_path / "nothing"))
+    assert {r["result"] for r in got.collect()} == {"missing input"}
+
+
+def test_empty_requirement_admits_every_code_with_a_course(spark):
+    from quarry.plans.academic import records
+    base = _base("sf0.01")
+    got = records.subject_offering_coverage(spark, base, first_year=1900, last_year=1901)
+    courses, subjects = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("courses", "subjects"))
+    codes = courses.join(subjects, courses.subject == subjects.id).select("code").distinct()
+    assert got.count() == codes.count()

@@ -35,3 +35,13 @@ def test_stopped_merge_leaves_previous_version(spark, tmp_path):
     # A merge that stopped after writing data but before its commit marker.
     _rows(spark, [(1, 10, 99, "HD", None, _t(9))]).write.parquet(f"{path}/data/version=2/bucket=0")
     assert [r.mark for r in table.read().collect()] == [40]
+
+
+def test_partial_manifest_does_not_count(spark, tmp_path):
+    path = str(tmp_path / "t")
+    table = KeyedTable(spark, path, COURSE_ENROLMENTS, ["student", "course"], "recorded_at", buckets=4)
+    table.merge(_rows(spark, [(k, 10, 40, "FL", None, _t(1)) for k in range(20)]))
+    # A manifest that stopped after one of its rows.
+    (spark.createDataFrame([(0, 1, _t(2), 4)], "bucket int, holder int, committed_at timestamp, entries int")
+     .write.parquet(f"{path}/commits/version=2"))
+    assert table.read().count() == 20
