@@ -130,7 +130,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
         def table(k: int) -> ChunkTable:
             merge = Merger(shared.value, dropout, seed * 1_000 + k)
             apart = not any(map(_letter_and_mark, merge.pieces))
-            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=150_000, marks_apart=apart)
+            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=50_000, marks_apart=apart)
 
         return [table(k) for k in range(variants)], piece_bytes(shared.value)
 
