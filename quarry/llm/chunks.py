@@ -77,20 +77,17 @@ class ChunkTable(dict):
 
     Once ``room`` further chunks are held, they become the older half; chunks that are still
     in use come back from it and the rest go at the next turn, so memory stays bounded. Very
-    long chunks are encoded each time. ``marks_apart`` says that no token spans letters and
-    the marks after them.
+    long chunks are encoded each time.
     """
 
-    def __init__(self, encode: Callable, frequent: dict | None = None, room: int = 300_000,
-                 marks_apart: bool = True):
+    def __init__(self, encode: Callable, frequent: dict | None = None, room: int = 300_000):
         super().__init__(frequent or {})
         self.encode, self.frequent, self.room, self.older = encode, frequent or {}, room, {}
-        self.marks_apart = marks_apart
 
     def __missing__(self, chunk: str):
         value = self.older.get(chunk)
         if value is None:
-            parts = _word_and_marks(chunk) if self.marks_apart else None
+            parts = _word_and_marks(chunk)
             value = self[parts[1]] + self[parts[2]] if parts else self.encode(chunk)
         if len(chunk) <= 64:
             if len(self) >= len(self.frequent) + self.room:
@@ -110,8 +107,8 @@ class ChunkTable(dict):
 _TABLES: dict = {}
 
 
-def worker_table(key, make: Callable[[], ChunkTable]) -> ChunkTable:
-    """The table under ``key`` in this worker process, kept from task to task."""
+def worker_table(key, make: Callable):
+    """What ``make`` gives, kept under ``key`` in this worker process from task to task."""
     if key not in _TABLES:
         _TABLES.clear()
         _TABLES[key] = make()

@@ -9,9 +9,7 @@ decode to the same text.
 from __future__ import annotations
 
 import os
-import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -23,17 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quarry.llm.chunks import ChunkTable, chunk_lists, worker_table
+from quarry.llm.chunks import chunk_lists, worker_table
 from quarry.llm.words import slices
 
 SPACE = "▁"
 # Stands for a text's own U+2581 while merging; no piece holds a line break.
 _OWN = "\n" + SPACE
-_letter_and_mark = re.compile("[A-Za-z\xc0-\xff][.,;:!?]").search
 
 
 class Merger:
-    """Merge-type encoding of one chunk: a word with the white space before it."""
+    """Merge-type encoding of chunks: words with the white space before them.
+
+    Calling it encodes one chunk. ``column`` gives the same ids for many chunks at once.
+    """
+
+    # ``column`` merges chunks of up to so many characters together, the rest one by one.
+    TOGETHER = 32
+    _PLACE = 0x9E3779B97F4A7C15
+    _NEVER = 1 << 62
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         vocab = SentencePieceProcessor(model_proto=model)
@@ -44,6 +49,88 @@ class Merger:
         self.bytes = [vocab.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.limit, self.seed = int(dropout * (1 << 32)), seed
 
+        # Ids of characters (-1: spelled in several bytes), of pairs of pieces that merge, and
+        # the agenda's order of what they merge to.
+        self.none = vocab.vocab_size()
+        self.characters = np.full(0x110000, -1, np.int32)
+        self.characters[:128] = self.bytes[:128]
+        joined = {}
+        for piece, (_, i) in self.pieces.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+            for cut in range(1, len(piece)):
+                halves = self.pieces.get(piece[:cut]), self.pieces.get(piece[cut:])
+                if all(halves):
+                    joined[halves[0][1] * (self.none + 1) + halves[1][1]] = i
+        self.characters[ord(" ")], self.characters[ord(SPACE)] = self.characters[ord(SPACE)], -1
+        self.pairs = np.array(sorted(joined), np.int64)
+        self.merged = np.array([joined[p] for p in self.pairs.tolist()], np.int64)
+        scores = np.zeros(self.none)
+        for score, i in self.pieces.values():
+            scores[i] = score
+        self.turn = np.unique(scores, return_inverse=True)[1].astype(np.int64) * self.TOGETHER
+
+    def column(self, chunks: pa.Array) -> pa.ListArray:
+        """Ids of every chunk of an Arrow column."""
+        texts = chunks.to_pylist()
+        keys = np.array([xxhash.xxh64_intdigest(t, self.seed) for t in texts], np.uint64)
+        symbols = self.characters[np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")]
+        sizes = pc.utf8_length(chunks).to_numpy()
+        ends = np.cumsum(sizes, dtype=np.int64)
+        strange = np.diff(np.concatenate([[0], np.cumsum(symbols < 0)])[np.concatenate([[0], ends])])
+        alone = np.flatnonzero((strange > 0) | (sizes > self.TOGETHER))
+        lone = [self(texts[k]) for k in alone]
+        order, counts = [alone], [np.array([len(ids) for ids in lone], np.int64)]
+        values = [np.array([i for ids in lone for i in ids], np.int32)]
+        sizes = np.where((strange > 0) | (sizes > self.TOGETHER), -1, sizes)
+        for size in np.unique(sizes[sizes >= 0]):
+            rows = np.flatnonzero(sizes == size)
+            parts = self._merge(symbols[(ends[rows] - size)[:, None] + np.arange(size)], keys[rows])
+            order.append(rows)
+            counts.append((parts >= 0).sum(axis=1))
+            values.append(parts[parts >= 0].astype(np.int32))
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.concatenate(values)).take(pa.array(np.argsort(np.concatenate(order))))
+
+    def _merge(self, symbols: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Merge words of one length, a row each; -1 stands where a part joined the one before.
+
+        In each step every word takes the first candidate of its own agenda.
+        """
+        rows, size = symbols.shape
+        edge = rows * size
+        parts = np.append(symbols.ravel(), self.none).astype(np.int64)
+        column = np.tile(np.arange(size), rows)
+        after = np.append(np.where(column < size - 1, np.arange(1, edge + 1), edge), edge)
+        before = np.append(np.where(column > 0, np.arange(-1, edge - 1), edge), edge)
+        piece, due = np.zeros(edge + 1, np.int64), np.full(edge + 1, self._NEVER)
+
+        def consider(left: np.ndarray) -> None:
+            pair = parts[left] * (self.none + 1) + parts[after[left]]
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            piece[left] = self.merged[found]
+            due[left] = np.where(self.pairs[found] == pair, self.turn[piece[left]] + left % max(size, 1), self._NEVER)
+
+        consider(np.arange(edge))
+        agenda, words = due[:edge].reshape(rows, size), np.arange(rows if size > 1 else 0)
+        while len(words):
+            first = agenda[words].min(axis=1)
+            words, first = words[first < self._NEVER], first[first < self._NEVER]
+            place = first % self.TOGETHER
+            at = words * size + place
+            due[at] = self._NEVER
+            if self.limit:
+                mixed = (keys[words] ^ place.astype(np.uint64) * np.uint64(self._PLACE)) * (2 * piece[at] + 1).astype(np.uint64)
+                at = at[mixed >> np.uint64(32) >= self.limit]
+            right = after[at]
+            parts[at], parts[right], due[right] = piece[at], -1, self._NEVER
+            after[at] = after[right]
+            before[after[at]] = at
+            consider(at)
+            left = before[at]
+            consider(left[left < edge])
+        return parts[:edge].reshape(rows, size)
+
     def __call__(self, chunk: str) -> list[int]:
         known, get = self.pieces, self.pieces.get
         # A text's own U+2581 is spelled in bytes, so that decoding tells it from a space.
@@ -66,7 +153,7 @@ class Merger:
             part, right = parts[k], after[k]
             if part is None or right == last or part + parts[right] != piece:
                 continue
-            if limit and (key * (2 * known[piece][1] + 1) >> (k & 31)) & 0xFFFFFFFF < limit:
+            if limit and ((key ^ k * self._PLACE) * (2 * known[piece][1] + 1) >> 32) & 0xFFFFFFFF < limit:
                 continue
             parts[k], parts[right] = piece, None
             right = after[k] = after[right]
@@ -126,30 +213,24 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     key = uuid.uuid4().hex
 
-    def tables() -> tuple[list[ChunkTable], pa.Array]:
-        def table(k: int) -> ChunkTable:
-            merge = Merger(shared.value, dropout, seed * 1_000 + k)
-            apart = not any(map(_letter_and_mark, merge.pieces))
-            return ChunkTable(lambda c: array("i", merge(c)).tobytes(), room=50_000, marks_apart=apart)
-
-        return [table(k) for k in range(variants)], piece_bytes(shared.value)
+    def tables() -> tuple[list[Merger], pa.Array]:
+        return [Merger(shared.value, dropout, seed * 1_000 + k) for k in range(variants)], piece_bytes(shared.value)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, pieces = worker_table(key, tables)
+        mergers, pieces = worker_table(key, tables)
         for batch in slices(batches, text=2):
             drawn = batch.column(1).to_numpy()
-            for variant, table in enumerate(known):
+            for variant, merger in enumerate(mergers):
                 rows = batch.filter(pa.array(drawn == variant))
                 if not rows.num_rows:
                     continue
                 texts = rows.column(2).fill_null("")
-                values, which, bounds = table.column(spaced_chunks(texts))
-                sizes = np.array([len(v) // 4 for v in values], np.int32)
-                lists = pa.ListArray.from_arrays(
-                    np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.frombuffer(b"".join(values), "<i4")
-                )
-                ends = np.concatenate([[0], np.cumsum(sizes[which], dtype=np.int64)])[bounds].astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), lists.take(pa.array(which)).flatten())
+                chunks = spaced_chunks(texts)
+                coded = chunks.flatten().dictionary_encode()
+                lists = merger.column(coded.dictionary).take(coded.indices)
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(chunks).to_numpy())])
+                ends = lists.offsets.to_numpy()[bounds]
+                ids = pa.ListArray.from_arrays(pa.array(ends), lists.flatten())
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(np.diff(ends).astype(np.int64)), ids, pc.equal(decode(ids, pieces), texts)],
                     ["doc_id", "n_tokens", "ids", "lossless"],
