@@ -203,3 +203,68 @@ def subject_pair_co_enrolment(spark: SparkSession, base: str, min_together: int
     return (a.join(b, ["student", "semester"]).filter(F.col("code_a") < F.col("code_b"))
             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("together"))
             .filter(F.col("together") >= min_together))
+
+
+def program_stream_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per program and semester, the share of enrolments in each exact stream name.
+
+    Every enrolment also counts once under no stream, which gives the total without a
+    second pass over the enrolments.
+    """
+    names = F.array_distinct(F.filter(F.coalesce("streams.name", F.array().cast("array<string>")), F.isnotnull))
+    counts = (read_table(spark, base, "program_enrolments")
+              .select("program", "semester", F.explode(F.array_append(names, F.lit(None).cast("string"))).alias("stream"))
+              .groupBy("program", "semester", "stream").agg(F.count(F.lit(1)).alias("enrolments")))
+    total = F.max(F.when(F.col("stream").isNull(), F.col("enrolments"))).over(Window.partitionBy("program", "semester"))
+    return (counts.withColumn("total", total).filter(F.col("stream").isNotNull())
+            .withColumn("share", F.col("enrolments") / F.col("total")))
+
+
+def room_double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of the week in which a room holds two or more classes of one semester.
+
+    A class takes every whole hour from its start up to, not including, its end.
+    """
+    hours = (class_timetable(spark, base)
+             .filter(F.col("room_id").isNotNull() & F.col("dayofwk").isNotNull() & (F.col("starttime") < F.col("endtime")))
+             .select("room_id", "semester", "dayofwk", "course",
+                     F.explode(F.sequence("starttime", F.col("endtime") - 1)).alias("hour")))
+    return (hours.groupBy("room_id", "semester", "dayofwk", "hour")
+            .agg(F.count(F.lit(1)).alias("classes"), F.count_distinct("course").alias("courses"))
+            .filter(F.col("classes") > 1))
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the students who started in a year, how many were enrolled in courses each later year."""
+    years = read_dimension(spark, base, "semesters").filter(F.col("year").isNotNull()).select(
+        F.col("id").alias("semester"), "year")
+    taught = course_terms(spark, base).join(years, "semester").select("course", "year")
+    active = (read_table(spark, base, "course_enrolments").filter(F.col("student").isNotNull())
+              .select("student", "course").join(taught, "course").select("student", "year").distinct())
+    cohort = F.min("year").over(Window.partitionBy("student"))
+    counts = (active.withColumn("cohort", cohort).groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_after"))
+              .agg(F.count(F.lit(1)).alias("students")))
+    size = F.max(F.when(F.col("years_after") == 0, F.col("students"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("students") / F.col("cohort_size"))
+
+
+def program_wam_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Each program enrolment's stored average mark beside one recomputed from course results.
+
+    The average weighs marks by units of credit, over all results of the student up to the
+    enrolment's semester. Results and enrolments run through one window per student, a
+    group bounded by one study record, so no result is joined to every later enrolment.
+    """
+    semesters = read_dimension(spark, base, "semesters").select(F.col("id").alias("semester"), "starting")
+    subjects = read_dimension(spark, base, "subjects").filter("uoc > 0").select(F.col("id").alias("subject"), "uoc")
+    results = (enrolments_in_courses(spark, base, "mark").filter((F.col("mark") >= 0) & F.col("student").isNotNull())
+               .join(subjects, "subject").join(semesters, "semester").filter(F.col("starting").isNotNull())
+               .select("student", "starting", F.col("uoc").cast("long").alias("_uoc"),
+                       (F.col("mark") * F.col("uoc")).cast("long").alias("_points")))
+    enrolled = (read_table(spark, base, "program_enrolments").join(semesters, "semester", "left")
+                .select("id", "student", "semester", F.col("wam").alias("stored_wam"), "starting", F.lit(True).alias("_kept")))
+    so_far = Window.partitionBy("student").orderBy("starting").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (enrolled.unionByName(results, allowMissingColumns=True)
+            .select("id", "student", "semester", "stored_wam", "_kept", F.count("_uoc").over(so_far).alias("results"),
+                    (F.sum("_points").over(so_far) / F.sum("_uoc").over(so_far)).alias("wam"))
+            .filter("_kept").drop("_kept"))

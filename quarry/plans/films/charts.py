@@ -106,6 +106,15 @@ def film_genre_by_year(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("genre", "year").agg(F.count(F.lit(1)).alias("mentions")))
 
 
+def film_release_decades(spark: SparkSession, base: str) -> DataFrame:
+    """Per release decade: prepared films, mean vote average and mean success impact."""
+    year = F.year(parse_date("release_date"))
+    return (prepared_films(spark, base).withColumn("decade", (year - year % 10).cast("int"))
+            .filter(F.col("decade").isNotNull())
+            .groupBy("decade").agg(F.count(F.lit(1)).alias("films"), F.avg("vote_average").alias("mean_vote"),
+                                   F.avg("success_impact").alias("mean_impact")))
+
+
 def film_success_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per original language, the least-squares line of success impact on vote average."""
     points = (prepared_films(spark, base)
