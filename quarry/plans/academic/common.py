@@ -37,6 +37,24 @@ def enrolments_in_courses(spark: SparkSession, base: str, *columns: str,
     return enr.join(courses, "course")
 
 
+def mark_counts(enrolments: DataFrame, pass_mark: int = 50) -> DataFrame:
+    """Per course: enrolled, marked and passed, over rows distinct in (student, course)."""
+    return enrolments.groupBy("course").agg(
+        F.count(F.lit(1)).alias("enrolled"),
+        F.count_if(F.col("mark") >= 0).alias("marked"),
+        F.count_if(F.col("mark") >= pass_mark).alias("passed"))
+
+
+def existing_course_counts(spark: SparkSession, base: str, pass_mark: int = 50) -> DataFrame:
+    """``mark_counts`` of every existing course with enrolments.
+
+    Enrolments are counted before the join with courses, so a course that holds a large
+    share of them meets it as one row.
+    """
+    counts = mark_counts(distinct_enrolments(spark, base, "mark"), pass_mark)
+    return counts.join(course_terms(spark, base).select("course"), "course", "left_semi")
+
+
 def students_with_type(spark: SparkSession, base: str) -> DataFrame:
     """student id -> stype for people rows."""
     return read_table(spark, base, "people").select(F.col("id").alias("student"), "stype")

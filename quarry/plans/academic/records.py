@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.labels import utc_midnight_after
 from quarry.functions.numeric import integer_percent, rounded_ratio
 from quarry.plans.academic.common import (
-    course_terms, enrolments_in_courses, is_intl, standing_rule, students_with_type,
+    course_terms, enrolments_in_courses, existing_course_counts, is_intl, standing_rule, students_with_type,
 )
 from quarry.plans.academic.reports import codes_offered_every_term, main_term_courses, program_student_counts
 from quarry.sources.tables import read_dimension, read_table
@@ -16,12 +16,7 @@ from quarry.sources.tables import read_dimension, read_table
 
 def course_pass_rates(spark: SparkSession, base: str, pass_mark: int = 50) -> DataFrame:
     """Per existing course: distinct students, marked and passed rows, and the pass rate."""
-    rows = enrolments_in_courses(spark, base, "mark")
-    return rows.groupBy("course").agg(
-        F.count(F.lit(1)).alias("enrolled"),
-        F.count_if(F.col("mark") >= 0).alias("marked"),
-        F.count_if(F.col("mark") >= pass_mark).alias("passed"),
-    ).withColumn("pass_rate", rounded_ratio("passed", "marked"))
+    return existing_course_counts(spark, base, pass_mark).withColumn("pass_rate", rounded_ratio("passed", "marked"))
 
 
 def student_term_averages(spark: SparkSession, base: str, pass_mark: int = 50) -> DataFrame:

@@ -15,7 +15,9 @@ from quarry.functions.labels import parse_date, starts_with_text, timestamp_iso,
 from quarry.functions.literals import first_record_field, parse_literal_list, sorted_field_text
 from quarry.functions import numeric
 from quarry.operators import ranking, relational, transforms
-from quarry.plans.academic.common import course_terms, enrolments_in_courses, semester_ids
+from quarry.plans.academic.common import (
+    course_terms, enrolments_in_courses, existing_course_counts, semester_ids,
+)
 from quarry.plans.academic.reports import codes_offered_every_term
 from quarry.plans.films.prepare import PREPARED_COLUMNS, joined_films
 from quarry.plans.indicators import collections as coll
@@ -138,8 +140,7 @@ def inner_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _passes(spark: SparkSession, base: str) -> DataFrame:
-    return (enrolments_in_courses(spark, base, "mark").filter(F.col("mark") >= 50)
-            .groupBy("course").agg(F.count(F.lit(1)).alias("passes")))
+    return existing_course_counts(spark, base).filter(F.col("passed") > 0).select("course", F.col("passed").alias("passes"))
 
 
 def left_outer_join(spark: SparkSession, base: str) -> DataFrame:
@@ -379,8 +380,7 @@ def cast_int16(spark: SparkSession, base: str) -> DataFrame:
 
 def integer_percent(spark: SparkSession, base: str) -> DataFrame:
     """Per course, passes as an integer percentage of marked rows."""
-    rows = enrolments_in_courses(spark, base, "mark").filter(F.col("mark") >= 0)
-    counts = rows.groupBy("course").agg(F.count(F.lit(1)).alias("marked"), F.count_if(F.col("mark") >= 50).alias("passed"))
+    counts = existing_course_counts(spark, base).filter(F.col("marked") > 0).select("course", "marked", "passed")
     return counts.withColumn("pass_pct", numeric.integer_percent("passed", "marked"))
 
 

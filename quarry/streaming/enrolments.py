@@ -13,29 +13,23 @@ from pyspark.sql import functions as F
 
 from quarry.functions.labels import utc_day
 from quarry.functions.numeric import rounded_ratio
+from quarry.plans.academic.common import course_terms, mark_counts
 from quarry.session import new_work_dir
-from quarry.sources.tables import read_table
 from quarry.streaming.common import publish_updates, published, stream_table
 
 
-def course_marks_stream(enrolments: DataFrame, courses: DataFrame, pass_mark: int = 50) -> DataFrame:
-    """Streaming per-course counts over de-duplicated enrolments of existing courses."""
-    existing = courses.select(F.col("id").alias("course"))
-    return (enrolments.dropDuplicates(["student", "course"]).join(existing, "course", "left_semi")
-            .groupBy("course").agg(F.count(F.lit(1)).alias("enrolled"),
-                                   F.count_if(F.col("mark") >= 0).alias("marked"),
-                                   F.count_if(F.col("mark") >= pass_mark).alias("passed")))
-
-
 def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = 1) -> DataFrame:
     """Per existing course: distinct students, marked and passed rows and pass rate, kept
-    current from the enrolment stream; returns the latest published result."""
+    current from the enrolment stream; returns the latest published result.
+
+    Every course is counted and those that exist are chosen on reading, so enrolments that
+    land before their course count once it is there."""
     out = out_dir or new_work_dir(spark, "marks-stream")
     stream = stream_table(spark, base, "course_enrolments", max_files_per_trigger)
-    table = publish_updates(course_marks_stream(stream, read_table(spark, base, "courses")), out, ["course"],
+    table = publish_updates(mark_counts(stream.dropDuplicates(["student", "course"])), out, ["course"],
                             "enrolment_marks")
-    return published(table).select(
+    return published(table).join(course_terms(spark, base), "course", "left_semi").select(
         "course", "enrolled", "marked", "passed", rounded_ratio("passed", "marked").alias("pass_rate"))
 
 

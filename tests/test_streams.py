@@ -43,6 +43,19 @@ def test_marks_stream_equals_batch_and_survives_restart(spark, tmp_path):
     _same(enrolments.enrolment_marks_stream(spark, landing, out_dir=out).collect(), first)
 
 
+def test_marks_stream_counts_enrolments_that_land_before_their_course(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.001")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, base, "course_enrolments", landing, 1)
+    courses, path = read_table(spark, base, "courses"), os.path.join(landing, "courses.parquet")
+    courses.filter("id % 2 = 0").write.parquet(path)
+    early = enrolments.enrolment_marks_stream(spark, landing, out_dir=out).count()
+    courses.filter("id % 2 <> 0").write.mode("append").parquet(path)
+    late = enrolments.enrolment_marks_stream(spark, landing, out_dir=out).collect()
+    assert early < len(late)
+    _same(late, records.course_pass_rates(spark, base).collect())
+
+
 def test_daily_entries_stream_restart(spark, tmp_path):
     base = os.path.join(data_root(), "sf0.001")
     landing = str(tmp_path / "landing")
