@@ -5,12 +5,14 @@ moves on or stays, as a shared table of coin tosses for (tick, character) says.
 insertion or deletion two walks soon fall into step again, so a few edits change few ticks
 of the written string: edit distance becomes Hamming distance. A fingerprint samples one
 bit at each of ``SAMPLES`` ticks. The ticks depend only on the walk's length and stay mostly
-the same when that changes a little. Near texts are found by bands of sampled bits.
+the same when that changes a little. Near texts are found by bands of sampled bits, whose
+width grows with the number of texts so that unlike ones seldom meet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +25,10 @@ from quarry.llm.components import connected_components
 from quarry.llm.tables import bucket_bounds, materialise, shuffle_partitions
 
 SAMPLES, CLASSES, PERIOD = 512, 128, 256
-BANDS, BAND_BITS = 16, 16
 
 
-def _tables() -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Shared randomness: the walk's next phase, ticks to sample, bits of characters, bands."""
+def _tables() -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Shared randomness: the walk's next phase, ticks to sample, bits of characters."""
     rng = np.random.default_rng(20)
     stays = np.minimum(rng.geometric(0.5, (PERIOD, CLASSES)), PERIOD - 1)
     moves = [row.tobytes() for row in ((np.arange(PERIOD)[:, None] + stays) % PERIOD).astype(np.uint8)]
@@ -37,11 +38,10 @@ def _tables() -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
     for k in range(1, 64):
         ticks[:, k] = np.minimum(np.floor((ticks[:, k - 1] + 1) / rng.uniform(1e-9, 1, SAMPLES)), 2.0**62)
     bits = rng.integers(0, 2, (SAMPLES, CLASSES), np.uint8)
-    bands = np.stack([rng.choice(SAMPLES, BAND_BITS, replace=False) for _ in range(BANDS)])
-    return moves, ticks.astype(np.int64), bits, bands
+    return moves, ticks.astype(np.int64), bits
 
 
-_MOVES, _TICKS, _CODES, _BANDS = _tables()
+_MOVES, _TICKS, _CODES = _tables()
 
 
 def char_classes(text: str) -> np.ndarray:
@@ -87,7 +87,7 @@ def edited_prints(docs: DataFrame) -> DataFrame:
     first. ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. A
     null text is empty. Rows without a doc_id come first; rows that share one follow each
     other in a fixed order. Columns: doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next, bands.
+    edited_fingerprint, near_edited, near_next.
     """
     parts = shuffle_partitions(docs.sparkSession)
     bounds = bucket_bounds(docs.select("doc_id"), "doc_id", parts)
@@ -133,18 +133,17 @@ def edited_prints(docs: DataFrame) -> DataFrame:
             rest = walk(after_classes[:tail], int(phases[cut - 1]) if cut else 0)
             new = sample(edited, np.concatenate([phases[:cut], rest]))
             digest = hashlib.sha256((text[:cut] + after[:tail]).encode()).hexdigest()
-            keys = bits[_BANDS] @ (1 << np.arange(BAND_BITS)) + (np.arange(BANDS) << BAND_BITS)
-            rows.append((doc_id, len(text), digest, _hex(bits), _hex(new), likeness(bits, new), likeness(bits, after_bits), keys.tolist()))
+            rows.append((doc_id, len(text), digest, _hex(bits), _hex(new), likeness(bits, new), likeness(bits, after_bits)))
             if len(rows) == 1_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
                 rows = []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
 
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "bands"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.int32())]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-              "near_edited double, near_next double, bands array<int>")
+              "near_edited double, near_next double")
     dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         deal, "part int, ahead boolean, doc_id long, packed binary"
     )
@@ -152,6 +151,38 @@ def edited_prints(docs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, schema)
 
 
+def band_shape(prints: int, threshold: float, recall: float = 0.95) -> tuple[int, int]:
+    """Bits of a band and number of bands for so many distinct fingerprints.
+
+    A band takes three bits more than it takes to number the fingerprints, so a band's value
+    is shared by chance about once in eight. Two texts whose likeness is ``threshold`` share
+    one of the bands with a chance of ``recall``; nearer texts do with a higher one.
+    """
+    width = max(16, prints.bit_length() + 3)
+    shared = min(0.9, ((1 + threshold) / 2) ** width)
+    return width, math.ceil(math.log(1 - recall) / math.log1p(-shared))
+
+
+def banded(prints: DataFrame, width: int, count: int) -> DataFrame:
+    """doc and band: one row for each of ``count`` samples of ``width`` bits of each fingerprint."""
+    rng = np.random.default_rng(width)
+    picks = np.stack([rng.choice(SAMPLES, width, replace=False) for _ in range(count)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2_000):
+                docs, hexes = (column.slice(at, 2_000) for column in batch.columns)
+                packed = np.frombuffer(bytes.fromhex("".join(hexes.to_pylist())), np.uint8)
+                bits = np.unpackbits(packed.reshape(len(docs), -1), axis=1)
+                values = np.stack([bits[:, pick] @ (1 << np.arange(width)) for pick in picks], axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(docs.to_numpy(), count)), pa.array((values * count + np.arange(count)).ravel())],
+                    ["doc", "band"],
+                )
+
+    return prints.select("doc", "fingerprint").mapInArrow(run, "doc long, band long")
+
+
 def near_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """fingerprint and class_id of every distinct fingerprint in ``prints``.
 
@@ -159,12 +190,13 @@ def near_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     at a likeness of ``threshold`` or more; class_id is the smallest doc_id that links reach.
     """
     distinct = materialise(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
-        .where("doc IS NOT NULL"), "prints",
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc")).where("doc IS NOT NULL"), "prints"
+    )
+    bands = banded(distinct, *band_shape(distinct.count(), threshold))
+    leaders = materialise(
+        bands.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "leaders"
     )
-    banded = distinct.select("doc", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("doc").alias("leader"))
-    pairs = banded.join(leaders, "band").where("doc <> leader").select("doc", "leader").distinct()
+    pairs = bands.join(leaders, "band").where("doc <> leader").select("doc", "leader").distinct()
     a = distinct.select("doc", F.unhex("fingerprint").alias("a"))
     b = distinct.select(F.col("doc").alias("leader"), F.unhex("fingerprint").alias("b"))
     words = [
@@ -183,6 +215,6 @@ def near_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
 def document_prints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints, likenesses and near-text classes of all documents."""
     prints = materialise(edited_prints(spark.read.parquet(f"{base_dir}/documents.parquet")), "edited")
-    return prints.drop("bands").join(near_classes(prints), "fingerprint", "left").select(
+    return prints.join(near_classes(prints), "fingerprint", "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "class_id"
     )
