@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from quarry.functions.labels import concat_label, timestamp_iso
@@ -53,9 +53,16 @@ OBSERVATION_SCHEMA = StructType([
     StructField("page", IntegerType()), StructField("pos", IntegerType()),
 ])
 
-PAGE_SCHEMA = StructType([
-    StructField("fetch_id", LongType()), StructField("indicator_id", StringType()), StructField("page", IntegerType()),
-    StructField("pages", IntegerType()), StructField("fetched_at", TimestampType()), StructField("payload", StringType()),
+# One landed page of a stream; ``opens`` marks a first page that holds observations.
+LANDED_SCHEMA = StructType([
+    StructField("fetch_id", LongType()), StructField("page", IntegerType()), StructField("indicator_id", StringType()),
+    StructField("fetched_at", TimestampType()), StructField("label", StringType()), StructField("opens", BooleanType()),
+])
+
+# Cleaned observation of a landed page, not yet bound to a collection.
+READING_SCHEMA = StructType([
+    StructField("fetch_id", LongType()), StructField("page", IntegerType()), StructField("pos", IntegerType()),
+    StructField("country", StringType()), StructField("year", IntegerType()), StructField("value", DoubleType()),
 ])
 
 COMMIT_SCHEMA = StructType([StructField("committed_at", TimestampType())])
@@ -81,7 +88,14 @@ class ImportPlan:
     observations: DataFrame
 
 
-def new_collections(pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_TIME,
+def landed_pages(pages: DataFrame) -> DataFrame:
+    """What a catalog needs to know of each page, without its payload."""
+    opens = (F.col("page") == 1) & has_observations(F.col("payload"))
+    return pages.select("fetch_id", "page", "indicator_id", "fetched_at",
+                        F.when(opens, first_label(F.col("payload"))).alias("label"), opens.alias("opens"))
+
+
+def new_collections(landed: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_TIME,
                     known: DataFrame | None = None, first_id: Column | int = 1) -> DataFrame:
     """Catalog rows of the requested indicators that become new collections.
 
@@ -91,9 +105,7 @@ def new_collections(pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_
     window holds one row per new collection.
     """
     # Copies of a page are identical, so picking the earliest page 1 needs no de-duplication.
-    firsts = (pages.filter((F.col("page") == 1) & has_observations(F.col("payload")))
-              .filter(~is_invalid_id(F.col("indicator_id")))
-              .select("indicator_id", "fetched_at", "fetch_id", first_label(F.col("payload")).alias("label")))
+    firsts = landed.filter(F.col("opens") & ~is_invalid_id(F.col("indicator_id")))
     chosen = first_by_order(firsts.withColumn("_order", F.struct("fetched_at", "fetch_id")),
                             ["indicator_id"], "_order", ["fetched_at", "fetch_id", "label"])
     if known is not None:
@@ -155,7 +167,7 @@ def import_report(pages: DataFrame, catalog: DataFrame, observations: DataFrame,
 
 def plan_import(pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> ImportPlan:
     """Catalog, stored observations and status report of a fresh import."""
-    catalog = new_collections(pages, import_time)
+    catalog = new_collections(landed_pages(pages), import_time)
     observations = stored_observations(pages, catalog)
     return ImportPlan(import_report(pages, catalog, observations), catalog, observations)
 
@@ -169,7 +181,8 @@ class CollectionStore:
     """Append-only Parquet datasets holding imported collections.
 
     ``collections/run=*``: catalog rows; ``observations/run=*``: stored observations;
-    ``tombstones/run=*``: deleted ids; ``pages/run=*``: pages landed by streaming runs;
+    ``tombstones/run=*``: deleted ids; ``landed/run=*`` and ``readings/run=*``: pages landed by
+    streaming runs and their observations, which collections of ``settle`` runs read by fetch;
     ``commits/run=*``: one marker per finished run. A run writes only its own folders and
     its commit marker last; readers see committed runs only, so a stopped run leaves
     nothing visible and a replayed run simply rewrites its folders. Deleted ids keep
@@ -177,7 +190,9 @@ class CollectionStore:
     """
 
     TABLES = {"collections": CATALOG_SCHEMA, "observations": OBSERVATION_SCHEMA, "tombstones": TOMBSTONE_SCHEMA,
-              "pages": PAGE_SCHEMA, "commits": COMMIT_SCHEMA}
+              "landed": LANDED_SCHEMA, "readings": READING_SCHEMA, "commits": COMMIT_SCHEMA}
+    # Runs that make collections out of landed pages start with this.
+    SETTLED = "settled-"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -204,30 +219,35 @@ class CollectionStore:
         self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], COMMIT_SCHEMA) \
             .write.mode("overwrite").parquet(self._run_path("commits", run))
 
-    def all_catalog(self, exclude_run: str | None = None) -> DataFrame:
+    def all_catalog(self) -> DataFrame:
         """Every committed catalog row, deleted ones included."""
-        return self._visible("collections", exclude_run)
+        return self._visible("collections")
+
+    def _live(self) -> DataFrame:
+        return self.all_catalog().join(self._visible("tombstones").select("id"), "id", "left_anti")
 
-    def catalog(self, exclude_run: str | None = None) -> DataFrame:
+    def catalog(self) -> DataFrame:
         """Live collections: committed catalog rows without a tombstone."""
-        tomb = self._visible("tombstones", exclude_run).select("id")
-        return self.all_catalog(exclude_run).join(tomb, "id", "left_anti").drop("run")
+        return self._live().drop("run")
 
-    def observations(self, exclude_run: str | None = None) -> DataFrame:
+    def observations(self) -> DataFrame:
         """Stored observations of live collections, numbered in stored order."""
-        live = self.catalog(exclude_run).select(F.col("id").alias("collection_id"))
-        rows = self._visible("observations", exclude_run).join(live, "collection_id", "left_semi")
-        return number_observations(rows.select("collection_id", "country", "year", "value", "page", "pos"))
-
-    def known(self, exclude_run: str | None = None) -> DataFrame:
+        live = self._live().select(F.col("id").alias("collection_id"), "fetch_id", "run")
+        columns = ["collection_id", "country", "year", "value", "page", "pos"]
+        imported = self._visible("observations").join(live, "collection_id", "left_semi").select(*columns)
+        settled = live.filter(F.col("run").startswith(self.SETTLED)).drop("run")
+        streamed = self._visible("readings").join(settled, "fetch_id").select(*columns)
+        return number_observations(imported.unionByName(streamed))
+
+    def known(self) -> DataFrame:
         """Live catalog rows with their stored observation counts."""
-        counts = self.observations(exclude_run).groupBy(F.col("collection_id").alias("id")).agg(
+        counts = self.observations().groupBy(F.col("collection_id").alias("id")).agg(
             F.count(F.lit(1)).alias("n_observations"))
-        return self.catalog(exclude_run).join(counts, "id", "left").withColumn(
+        return self.catalog().join(counts, "id", "left").withColumn(
             "n_observations", F.coalesce("n_observations", F.lit(0)))
 
-    def _next_id(self, exclude_run: str | None = None) -> Column:
-        return F.coalesce(scalar_value(self.all_catalog(exclude_run).agg(F.max("id"))), F.lit(0)) + 1
+    def _next_id(self) -> Column:
+        return F.coalesce(scalar_value(self.all_catalog().agg(F.max("id"))), F.lit(0)) + 1
 
     def _stage_catalog(self, plan: DataFrame, run: str) -> DataFrame:
         # Fix the new ids by writing them once; every later step reads this copy.
@@ -239,7 +259,7 @@ class CollectionStore:
         """Import pages: create absent indicators, report a status per requested id."""
         run = _run_id()
         known = self.known()
-        catalog = self._stage_catalog(new_collections(pages, import_time, known, self._next_id()), run)
+        catalog = self._stage_catalog(new_collections(landed_pages(pages), import_time, known, self._next_id()), run)
         observations_path = self._run_path("observations", run)
         stored_observations(pages, catalog).write.mode("overwrite").parquet(observations_path)
         observations = self.spark.read.schema(OBSERVATION_SCHEMA).parquet(observations_path)
@@ -249,32 +269,36 @@ class CollectionStore:
         self._commit(run)
         return self.spark.read.parquet(report_path).select(*REPORT_COLUMNS)
 
-    def ingest_batch(self, batch_pages: DataFrame, run: str, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> None:
-        """Add one batch of landed pages (any fetches, any page order).
+    def land(self, batch: DataFrame, run: str) -> None:
+        """Keep one batch of landed pages (any fetches, any page order) as observations.
 
-        New pages are kept; indicators whose earliest valid fetch is now known become
-        collections with every page of that fetch landed so far, and pages arriving
-        later for an existing collection's fetch add their observations. Replaying the
-        same run rewrites the same folders.
+        A payload is parsed once, in the batch it lands in; a page landed before is skipped.
+        Replaying the same run rewrites the same folders.
         """
-        landed = self._visible("pages", run).drop("run")
-        fresh = distinct_pages(batch_pages.select(*PAGE_SCHEMA.fieldNames())).join(
-            landed.select("fetch_id", "page"), ["fetch_id", "page"], "left_anti")
-        fresh.write.mode("overwrite").parquet(self._run_path("pages", run))
-        fresh = self.spark.read.schema(PAGE_SCHEMA).parquet(self._run_path("pages", run))
-        all_pages = landed.unionByName(fresh)
-        known = self.catalog(run)
-        catalog = self._stage_catalog(new_collections(all_pages, import_time, known, self._next_id(run)), run)
-        added_new = stored_observations(all_pages, catalog)
-        added_known = stored_observations(fresh, known)
-        added_new.unionByName(added_known).write.mode("overwrite").parquet(self._run_path("observations", run))
-        catalog.write.mode("overwrite").parquet(self._run_path("collections", run))
+        before = self._visible("landed", run).select("fetch_id", "page")
+        fresh = distinct_pages(batch).join(before, ["fetch_id", "page"], "left_anti").persist()
+        try:
+            landed_pages(fresh).write.mode("overwrite").parquet(self._run_path("landed", run))
+            (clean_observations(observation_rows(fresh, keep=("fetch_id", "page")), FIRST_YEAR, LAST_YEAR)
+             .select(*READING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._run_path("readings", run)))
+        finally:
+            fresh.unpersist()
         self._commit(run)
 
-    def report(self) -> DataFrame:
-        """Status per requested id over every page landed by streaming runs."""
-        pages = self._visible("pages").drop("run")
-        return import_report(pages, self.all_catalog().drop("run"), self.observations()).select(*REPORT_COLUMNS)
+    def settle(self, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:
+        """Create collections from all landed pages; the status per indicator requested so far.
+
+        Fetches are chosen and ids given only here, so the order in which pages landed does
+        not matter. Pages that land later for a collection's fetch add to its observations.
+        """
+        run = self.SETTLED + _run_id()
+        catalog = self._stage_catalog(new_collections(self._visible("landed").drop("run"), import_time, self.catalog(), self._next_id()), run)
+        if not catalog.isEmpty():
+            catalog.write.mode("overwrite").parquet(self._run_path("collections", run))
+            self._commit(run)
+        # Read the pages anew: Spark takes scans of one folder for equal, and one from before
+        # the commit would hide it from the others in the plan.
+        return import_report(self._visible("landed"), self.catalog(), self.observations()).select(*REPORT_COLUMNS)
 
     def delete(self, ids: list[int]) -> DataFrame:
         """Delete collections by id, reporting ``removed`` or ``not_found`` per request in order."""
@@ -410,31 +434,47 @@ def collection_delete(spark: SparkSession, base: str, ids=(2, 1, 2, 1_000_000),
     return store.delete(list(ids))
 
 
+def read_collection(spark: SparkSession, base: str, collection_id: int, import_time: dt.datetime = DEFAULT_IMPORT_TIME,
+                    store_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Catalog row and observations of one collection, without reading those of others.
+
+    They come from the store at ``store_path``, or from the landed pages where none is given.
+    """
+    if store_path is not None:
+        store = CollectionStore(spark, store_path)
+        return (store.catalog().filter(F.col("id") == collection_id),
+                store.observations().filter(F.col("collection_id") == collection_id))
+    pages = read_table(spark, base, "indicator_pages")
+    catalog = new_collections(landed_pages(pages), import_time).filter(F.col("id") == collection_id)
+    return catalog, stored_observations(pages, catalog)
+
+
 def collection_list(spark: SparkSession, base: str, order_by: str | None = None,
-                    import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:
-    """The collections of the pages, listed in a validated order."""
+                    import_time: dt.datetime = DEFAULT_IMPORT_TIME, store_path: str | None = None) -> DataFrame:
+    """The live collections of a store, or else those of the pages, listed in a validated order."""
+    if store_path is not None:
+        return list_collections(CollectionStore(spark, store_path).catalog(), order_by)
     return list_collections(define_collections(spark, base, import_time).catalog, order_by)
 
 
 def collection_get(spark: SparkSession, base: str, collection_id: int = 1,
-                   import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:
-    """One collection of the pages with all its stored entries."""
-    plan = define_collections(spark, base, import_time)
-    return get_collection(plan.catalog, plan.observations, collection_id)
+                   import_time: dt.datetime = DEFAULT_IMPORT_TIME, store_path: str | None = None) -> DataFrame:
+    """One collection of a store, or else of the pages, with all its stored entries."""
+    return get_collection(*read_collection(spark, base, collection_id, import_time, store_path), collection_id)
 
 
 def collection_value_lookup(spark: SparkSession, base: str, collection_id: int = 1, year: int = 2015,
-                            country: str = "Anelha") -> DataFrame:
-    """One country's value for one year in one collection of the pages."""
-    plan = define_collections(spark, base)
-    return lookup_value(plan.catalog, plan.observations, collection_id, year, country)
+                            country: str = "Anelha", store_path: str | None = None) -> DataFrame:
+    """One country's value for one year in one collection of a store, or else of the pages."""
+    found = read_collection(spark, base, collection_id, store_path=store_path)
+    return lookup_value(*found, collection_id, year, country)
 
 
 def collection_year_ranking(spark: SparkSession, base: str, collection_id: int = 1, year: int = 2015,
-                            q: str | None = None) -> DataFrame:
+                            q: str | None = None, store_path: str | None = None) -> DataFrame:
     """One collection's observations for a year, all or the top/bottom N by value."""
-    plan = define_collections(spark, base)
-    return year_ranking(plan.catalog, plan.observations, collection_id, year, q)
+    found = read_collection(spark, base, collection_id, store_path=store_path)
+    return year_ranking(*found, collection_id, year, q)
 
 
 def indicator_payload_scan(spark: SparkSession, base: str, first_year: int = FIRST_YEAR,

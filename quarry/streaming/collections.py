@@ -13,8 +13,8 @@ from quarry.streaming.common import stream_table
 
 def collection_import_stream(spark: SparkSession, base: str, import_time: dt.datetime = DEFAULT_IMPORT_TIME,
                              out_dir: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Import landed pages batch by batch into a collection store; returns the status per
-    requested indicator id once every available page is in.
+    """Land pages batch by batch in a collection store and make collections of them once every
+    available page is in; returns the status per requested indicator id.
 
     Each micro-batch is one committed store run named after the batch id, so a restart
     replays at most the unfinished batch and rewrites its folders: no collection or
@@ -24,10 +24,10 @@ def collection_import_stream(spark: SparkSession, base: str, import_time: dt.dat
     store = CollectionStore(spark, f"{out}/store")
 
     def ingest(batch: DataFrame, batch_id: int):
-        store.ingest_batch(batch, f"s{batch_id:012d}", import_time)
+        store.land(batch, f"s{batch_id:012d}")
 
     query = (stream_table(spark, base, "indicator_pages", max_files_per_trigger).writeStream
              .foreachBatch(ingest).option("checkpointLocation", f"{out}/checkpoint")
              .queryName("collection_import").trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.report()
+    return store.settle(import_time)

@@ -65,6 +65,20 @@ def test_import_delete_reimport(spark, tmp_path):
     assert third["AA.ONE"][:2] == ("created", 3)
 
 
+def test_reads_follow_the_store(spark, tmp_path):
+    _pages(spark).write.parquet(str(tmp_path / "indicator_pages.parquet"))
+    base, path = str(tmp_path), str(tmp_path / "store")
+    coll.collection_import(spark, base, store_path=path)
+    reads = [lambda **at: coll.collection_get(spark, base, 1, **at),
+             lambda **at: coll.collection_value_lookup(spark, base, 1, 2013, "Zed", **at),
+             lambda **at: coll.collection_year_ranking(spark, base, 1, 2013, **at),
+             lambda **at: coll.collection_list(spark, base, **at)]
+    for read in reads:
+        assert read(store_path=path).collect() == read().collect() != []
+    coll.CollectionStore(spark, path).delete([1])
+    assert [read(store_path=path).count() for read in reads] == [0, 0, 0, 1]
+
+
 def test_plan_matches_store(spark, tmp_path):
     plan = coll.plan_import(_pages(spark), T0)
     got = [(r.collection_id, r.position, r.country, r.year, r.value)

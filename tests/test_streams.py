@@ -81,9 +81,9 @@ def test_collection_stream_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     pages = read_table(spark, base, "indicator_pages")
     path = os.path.join(landing, "indicator_pages.parquet")
-    # Later pages land first, then the first pages in fetch-time order, in three files.
+    # Later pages land first, then the first pages from the latest fetch to the earliest, in three files.
     pages.filter("page > 1").coalesce(1).write.mode("append").parquet(path)
-    firsts = pages.filter("page = 1").withColumn("_t", F.ntile(3).over(Window.orderBy("fetched_at", "fetch_id")))
+    firsts = pages.filter("page = 1").withColumn("_t", F.ntile(3).over(Window.orderBy(F.desc("fetched_at"), F.desc("fetch_id"))))
     for part in (1, 2, 3):
         firsts.filter(F.col("_t") == part).drop("_t").coalesce(1).write.mode("append").parquet(path)
     out = str(tmp_path / "out")
