@@ -32,21 +32,76 @@ _MARK = "\u0001"
 # \xNN becomes \u00NN and \' becomes ', both valid JSON escapes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 _QUOTE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\'"
+# \UNNNNNNNN is \uNNNN for the first 65,536 code points; others have no single JSON escape.
+_SHORT_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\U0000([0-9a-fA-F]{4})"
+_LONG_ESCAPE = r"(?<=(?<!\\)(?:\\\\){0,8})\\U(?=00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4})"
+
+
+def _list_of_dicts(depth: int = 3) -> str:
+    """Pattern of a whole Python list of dicts whose values nest up to ``depth`` containers.
+
+    Every repetition is possessive, so a match is one pass without backtracking.
+    """
+    gap = r"[ \t\r\n\f]*+"
+    number = r"[-+]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+"
+    plain = rf"(?:(?:{_QUOTED}{gap})++|(?:{number}|None|True|False){gap})"
+
+    def several(item: str) -> str:
+        return f"(?:{item}(?:,{gap}{item})*+(?:,{gap})?+)?+"
+
+    def dict_of(value: str) -> str:
+        return rf"\{{{gap}{several(f'{plain}:{gap}{value}')}\}}{gap}"
+
+    value = plain
+    for _ in range(depth - 1):
+        value = rf"(?:{plain}|\[{gap}{several(value)}\]{gap}|\({gap}{several(value)}\){gap}|{dict_of(value)})"
+    return rf"\A{gap}\[{gap}{several(dict_of(value))}\]{gap}\z"
+
+
+_VALID = _list_of_dicts()
+
+# What Python allows outside strings and JSON doesn't: a quick test of whether a cell may hold
+# it, then the pattern of the text up to its next place, and what replaces that.
+_REWRITES = [
+    # A comma before a closing bracket.
+    (r",\s*[\]})]", rf"\G((?:[^\"',]++|{_QUOTED}|,(?!\s*+[\]}})]))*+),", "$1"),
+    # Tuples become lists.
+    (r"[:,\[(]\s*\(", rf"\G((?:[^\"'(]++|{_QUOTED})*+)\(", "$1["),
+    (r"\)\s*[,}\])]", rf"\G((?:[^\"')]++|{_QUOTED})*+)\)", "$1]"),
+    # Strings side by side are one string; a second pass joins those that the first has joined.
+    *2 * [(r"[^\s:,\[{(][\"']\s*[\"'][^\s:,\]})]",
+           rf"\G((?:[^\"']++|{_QUOTED}(?!\s*+[\"']))*+)([\"'])((?:(?!\2)[^\\]|\\.)*+)\2\s*+([\"'])((?:(?!\2|\4)[^\\]|\\.)*+)\4",
+           "$1$2$3$5$2")],
+]
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _long_characters(text: Column) -> Column:
+    """Text with each \\UNNNNNNNN beyond the first 65,536 code points as the character itself."""
+    parts = F.split(text, _LONG_ESCAPE)
+    spelled = F.transform(parts, lambda part, k: F.when(k == 0, part).otherwise(
+        F.concat(F.decode(F.unhex(F.substring(part, 1, 8)), "UTF-32"), part.substr(F.lit(9), F.length(part)))))
+    return F.array_join(spelled, "")
+
+
 def literal_to_json(c) -> Column:
     """Rewrite the text of a Python literal into JSON text (strings keep their quotes).
 
-    Escape rewrites run only on cells that contain an escape, so most cells pay for a
-    single regular-expression pass: the one that marks keyword constants.
+    Rewrites of escapes, tuples, trailing commas and adjacent strings run only on cells that
+    may hold them, so most cells pay for a single rewriting pass: the one that marks keyword
+    constants.
     """
     text = _col(c)
-    text = F.when(text.contains("\\x"), F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(text)
-    text = F.when(text.contains("\\'"), F.regexp_replace(text, _QUOTE_ESCAPE, r"$1\\u0027")).otherwise(text)
+    changed = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
+    changed = F.regexp_replace(changed, _QUOTE_ESCAPE, r"$1\\u0027")
+    changed = _long_characters(F.regexp_replace(changed, _SHORT_ESCAPE, r"$1\\u$2"))
+    for _, place, new in _REWRITES:
+        changed = F.regexp_replace(changed, place, new)
+    # One test and one chain: each further condition would repeat all expressions before it.
+    text = F.when(text.rlike("|".join([r"\\[xU']", *(test for test, _, _ in _REWRITES[:4])])), changed).otherwise(text)
     return F.regexp_replace(text, _OUTSIDE + _KEYWORD, '$1"\\\\u0001$2"')
 
 
@@ -68,10 +123,9 @@ def parse_literal_list(c, *fields: str) -> Column:
     text = _col(c)
     fields = fields or ("name",)
     parsed = F.from_json(literal_to_json(text), record_schema(*fields),
-                         {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+                         {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true", "mode": "PERMISSIVE"})
     cleaned = F.transform(parsed, lambda r: F.struct(*[_unmark(r[f]).alias(f) for f in fields]))
-    is_list = F.ltrim(text).startswith("[") & F.rtrim(text).endswith("]")
-    return F.when(is_list, cleaned)
+    return F.when(text.rlike(_VALID), cleaned)
 
 
 def sorted_field_text(records, field: str) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.compare import diff_rows
+from quarry.functions.literals import parse_literal_list
 from quarry.plans.films import charts, prepare
 from tests import film_model
 from tests.conftest import data_root
@@ -90,3 +91,30 @@ def test_write_outputs_replace_earlier_run(spark, tmp_path):
     assert "_c0" not in joined.columns
     assert joined.count() == prepare.joined_films(spark, base).count()
     assert spark.read.parquet(paths["prepared"]).count() == prepare.film_prepare(spark, base).count()
+
+
+# Made-up cells at the edges of Python's literal syntax.
+EDGE_CELLS = [
+    "[{'name': 'A'}]", "[{'name': 'A'}]]", "[{'name': 'A'}] x", "[{'name': null}]", "[{'name': None}]", "[{'name': 'A',},]",
+    "[{'name': '\\U0001f600 \\U000000e9'}]", "[{'name': '\\\\U0001f600'}]", "[{'name': 'A' 'B'}]", "[{'name': 'A' 'B' 'C'}]",
+    """[{'name': "O'" 'Neil'}]""", "[{'name': 'A', 'ids': (1, 2)}]", "[{'name': 'f(x, (y)),]', 'ids': ((1, 2), [3])}]",
+    "[{'name': 'A'}", "[", "", "[]", " [ ] ", "[{}]", "[{'name': 'a, ]'}, {'name': ''}]", "[1]", "{'name': 'A'}", "[{'name' 'A'}]",
+    "[" + ", ".join("{'name': 'A', 'id': %d, 'path': None}" % k for k in range(5_000)) + "]",
+]
+
+
+def test_edge_cells_read_as_python_reads_them(spark):
+    import ast
+
+    def model(cell):
+        try:
+            value = ast.literal_eval(cell.strip())
+        except (SyntaxError, ValueError):
+            return None
+        if not isinstance(value, list) or not all(isinstance(v, dict) for v in value):
+            return None
+        return [v.get("name") for v in value]
+
+    frame = spark.createDataFrame(list(enumerate(EDGE_CELLS)), "k int, cell string")
+    got = {r.k: r.names for r in frame.select("k", parse_literal_list("cell", "name")["name"].alias("names")).collect()}
+    assert [got[k] for k in range(len(EDGE_CELLS))] == [model(c) for c in EDGE_CELLS]
