@@ -118,3 +118,24 @@ def test_ambiguous_student_name_fails(spark, tmp_path):
     with pytest.raises(Exception):
         reports.staff_who_taught_student(spark, base, "Same Name").collect()
     assert reports.staff_who_taught_student(spark, base, "Nobody").collect() == []
+
+
+def test_rooms_and_co_enrolled_students_by_known_rows(spark, tmp_path):
+    sem = _semesters()
+    s1, s2 = (next(s[0] for s in sem if s[2] == 2012 and s[3] == term) for term in ("S1", "S2"))
+    subjects = [(k, code, code, code, 6, None, None, "UG", None, None) for k, code in ((1, "COMP9311"), (2, "COMP9021"))]
+
+    def room(k, kind):
+        return (k, k, f"R{k}", f"Room {k}", kind, "LAB", 1, 9, 11)
+
+    courses = [
+        (1, 1, s1, None, [], [room(1, "Laboratory"), room(1, "Laboratory"), room(2, "Theatre")]),
+        (2, 2, s1, None, [], [room(3, "Laboratory")]),
+        (3, 1, s2, None, [], [room(4, "Laboratory")]),
+    ]
+    people = [_person(k, 3130000 + k, f"S{k}", kind) for k, kind in ((1, "intl"), (2, "local"), (3, "intl"), (4, "intl"))]
+    # Student 1 takes both subjects in one semester, 2 too but is local, 3 in different semesters, 4 only one.
+    enrol = [_enrol(*pair, 50) for pair in ((1, 1), (1, 2), (2, 1), (2, 2), (3, 3), (3, 2), (4, 1))]
+    base = _extract(spark, str(tmp_path), semesters=sem, subjects=subjects, courses=courses, people=people, course_enrolments=enrol)
+    assert [tuple(r) for r in reports.rooms_used_by_subject(spark, base, year=2012).collect()] == [("R1", "Room 1")]
+    assert [tuple(r) for r in reports.students_co_enrolled(spark, base).collect()] == [(3130001, "S1")]
