@@ -12,6 +12,7 @@ width grows with the number of texts so that unlike ones seldom meet.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ from quarry.llm.components import connected_components
 from quarry.llm.tables import bucket_bounds, materialise, shuffle_partitions
 
 SAMPLES, CLASSES, PERIOD = 512, 128, 256
+# Bands of up to so many fingerprints are compared together, larger ones one by one.
+SMALL = 8
 
 
 def _tables() -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -183,30 +186,73 @@ def banded(prints: DataFrame, width: int, count: int) -> DataFrame:
     return prints.select("doc", "fingerprint").mapInArrow(run, "doc long, band long")
 
 
+def near_links(words: np.ndarray, starts: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one band whose links join all that near pairs of that band would join.
+
+    ``words`` holds a fingerprint a row, as integers; ``starts`` the first row of each band
+    and the number of rows. Small bands give each near pair. In larger ones a search that
+    spreads from row to row compares each row with all that it has not reached yet.
+    """
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return 1 - 2 * np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) / SAMPLES >= threshold
+
+    sizes = np.diff(starts)
+    ends = np.repeat(np.where(sizes <= SMALL, starts[1:], 0), sizes)
+    for step in range(1, SMALL):
+        left = np.flatnonzero(np.arange(len(words)) + step < ends)
+        left = left[near(words[left], words[left + step])]
+        yield left, left + step
+    for k in np.flatnonzero(sizes > SMALL):
+        rest, reached = np.arange(starts[k], starts[k + 1]), []
+        others = words[rest]
+        while len(rest):
+            if not reached:
+                reached, rest, others = [rest[0]], rest[1:], others[1:]
+            row = reached.pop()
+            found = near(others, words[row])
+            if found.any():
+                yield np.full(found.sum(), row), rest[found]
+                reached += rest[found].tolist()
+                rest, others = rest[~found], others[~found]
+
+
 def near_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """fingerprint and class_id of every distinct fingerprint in ``prints``.
 
-    Each fingerprint is compared with the first of every band it falls in and linked to it
-    at a likeness of ``threshold`` or more; class_id is the smallest doc_id that links reach.
+    Fingerprints that share a band are linked at a likeness of ``threshold`` or more, also
+    where many unlike ones share it; class_id is the smallest doc_id that links reach.
     """
     distinct = materialise(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc")).where("doc IS NOT NULL"), "prints"
     )
     bands = banded(distinct, *band_shape(distinct.count(), threshold))
-    leaders = materialise(
-        bands.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "leaders"
-    )
-    pairs = bands.join(leaders, "band").where("doc <> leader").select("doc", "leader").distinct()
-    a = distinct.select("doc", F.unhex("fingerprint").alias("a"))
-    b = distinct.select(F.col("doc").alias("leader"), F.unhex("fingerprint").alias("b"))
-    words = [
-        F.bit_count(F.expr(f"conv(hex(substring(a, {k}, 4)), 16, 10)").cast("long").bitwiseXOR(
-            F.expr(f"conv(hex(substring(b, {k}, 4)), 16, 10)").cast("long")))
-        for k in range(1, SAMPLES // 8, 4)
-    ]
-    apart = sum(words[1:], words[0])
-    links = pairs.join(a, "doc").join(b, "leader").where(1 - 2 * apart / SAMPLES >= threshold)
-    roots = connected_components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
+    shared = materialise(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "bands")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of whole bands; a band that a batch may cut waits for the next batch."""
+        held: list[pa.RecordBatch] = []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                if not batch.num_rows or held[0].column(0)[0] == batch.column(0)[-1]:
+                    held = [b for b in held if b.num_rows]
+                    continue
+            if not held:
+                return
+            table = pa.Table.from_batches(held).combine_chunks()
+            band, docs = table.column(0).to_numpy(), table.column(1).to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1], [True]]))
+            held = []
+            if batch is not None:
+                held, starts = table.slice(starts[-2]).to_batches(), starts[:-1]
+            words = np.frombuffer(b"".join(table.column(2).slice(0, starts[-1]).to_pylist()), np.uint64)
+            for a, b in near_links(words.reshape(-1, SAMPLES // 64), starts, threshold):
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(docs[a]), pa.array(docs[b])], ["a", "b"])
+
+    members = bands.join(shared, "band").join(distinct, "doc").select("band", "doc", F.unhex("fingerprint").alias("bits"))
+    links = members.repartition("band").sortWithinPartitions("band", "doc").mapInArrow(run, "a long, b long")
+    roots = connected_components(links)
     return distinct.join(roots, distinct.doc == roots.node, "left").select(
         "fingerprint", F.coalesce("root", "doc").alias("class_id")
     )
