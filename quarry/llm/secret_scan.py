@@ -1,7 +1,8 @@
 """Secrets in text: fixed patterns, and a character network over every other candidate.
 
-Patterns find assignments, access keys and long hex strings. Every other long token is a
-candidate that a small convolutional network judges by its characters and those around it.
+Patterns find assignments, access keys and long hex strings. Every other token that is no
+shorter than the shortest value they accept is a candidate. A small convolutional network
+judges it by its characters and those around it, a long one in overlapping windows.
 The network learns from the patterns' own findings; its scores are calibrated on examples
 kept from training, and the threshold is the highest that still recalls the wanted share of
 them. What it finds is added to the patterns' spans and never replaces them.
@@ -11,9 +12,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,32 +29,48 @@ _assign = re.compile(
 ).finditer
 _access = re.compile(r"AKIA[A-Z0-9]+").finditer
 _hex = re.compile(r"[0-9a-f]+").finditer
+# Fewest characters of an assigned value, an access key and a hex string.
+LEAST = (6, 20, 24)
 # Access keys and long hex strings lie within one run of these characters.
-_token = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}").finditer
+_token = re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{min(LEAST)},}}").finditer
 
 BEFORE, INSIDE, AFTER = 24, 40, 16
 FOUND = "array<struct<start:int,end:int,kind:int>>"
-OTHER = "array<struct<start:int,end:int,window:string,secret:boolean>>"
+# Windows that are scored together.
+TOGETHER = 4_096
 
 
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str, bool]]]:
-    """Spans of the fixed patterns in order, and every long token with its surroundings.
+    """Spans of the fixed patterns in order, and windows over every token with its surroundings.
 
-    A span is start, end (excluded) and the kind's place in ``KINDS``. A long token also says
-    whether a pattern's span overlaps it.
+    A span is start, end (excluded) and the kind's place in ``KINDS``. A window comes with its
+    token's start and end and says whether it holds some of a secret that a pattern found.
+    Windows that hold only the name before such a secret are left out.
     """
-    low, spans, tokens = text.lower(), [], [m.span() for m in _token(text)]
+    low, spans, values, tokens = text.lower(), [], [], [m.span() for m in _token(text)]
     if any(name in low for name in _NAMES):
-        spans += [(*m.span(), 0) for m in _assign(text) if m.end(1) - m.start(1) >= 6]
+        found = [m for m in _assign(text) if m.end(1) - m.start(1) >= LEAST[0]]
+        spans, values = [(*m.span(), 0) for m in found], [m.span(1) for m in found]
     for a, b in tokens:
-        spans += [(*m.span(), 1) for m in _access(text, a, b) if m.end() - m.start() >= 20]
-        spans += [(*m.span(), 2) for m in _hex(text, a, b) if m.end() - m.start() >= 24]
+        if b - a >= LEAST[1]:
+            more = [(*m.span(), 1) for m in _access(text, a, b) if m.end() - m.start() >= LEAST[1]]
+            more += [(*m.span(), 2) for m in _hex(text, a, b) if m.end() - m.start() >= LEAST[2]]
+            spans += more
+            values += [m[:2] for m in more]
     spans.sort(key=lambda s: (s[0], s[2]))
-    others = [
-        (a, b, text[max(0, a - BEFORE):a].rjust(BEFORE) + text[a:min(b, a + INSIDE)].ljust(INSIDE) + text[b:b + AFTER].ljust(AFTER),
-         any(s < b and e > a for s, e, _ in spans))
-        for a, b in tokens
-    ]
+    marks = bytearray(len(text) if spans else 0)
+    for mark, places in ((1, spans), (2, values)):
+        for a, b, *_ in places:
+            marks[a:b] = bytes([mark]) * (b - a)
+    others = []
+    for a, b in tokens:
+        for start in (a,) if b - a <= INSIDE else (*range(a, b - INSIDE, INSIDE // 2), b - INSIDE):
+            end = min(b, start + INSIDE)
+            secret = marks.find(2, start, end) >= 0
+            if secret or marks.find(1, start, end) < 0:
+                window = (text[max(0, start - BEFORE):start].rjust(BEFORE) + text[start:end].ljust(INSIDE)
+                          + text[end:end + AFTER].ljust(AFTER))
+                others.append((a, b, window, secret))
     return spans, others
 
 
@@ -118,20 +137,49 @@ class CharacterNet:
         self.threshold = max(0.5, float(np.quantile(self.scores(codes)[labels == 1], 1 - recall, method="lower")))
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
-        parts = [self.forward(codes[k:k + 512])[0] for k in range(0, len(codes), 512)]
+        embed, conv, bias, out, base = self.weights
+        # What each character adds to each filter, by its place in the filter.
+        adds = [embed @ part for part in conv.reshape(self.WIDTH, self.SIZE, self.FILTERS)]
+        steps, parts = codes.shape[1] - self.WIDTH + 1, []
+        for k in range(0, len(codes), 64):
+            responses = sum(np.take(add, codes[k:k + 64, at:at + steps], axis=0) for at, add in enumerate(adds))
+            parts.append(np.maximum(responses.max(axis=1) + bias, 0) @ out + base[0])
         return 1 / (1 + np.exp(-np.clip(self.scale * np.concatenate(parts) + self.shift, -30, 30)))
 
 
-def fit(findings: DataFrame, sample: int = 4_096, recall: float = 0.95) -> CharacterNet | None:
-    """Train on at most ``sample`` candidates of each label; a quarter of them calibrates.
+def fit(docs: DataFrame, sample: int = 4_096, recall: float = 0.95) -> CharacterNet | None:
+    """Train on at most ``sample`` windows of each label; a quarter of them calibrates.
 
-    Equal surroundings count once. None when either label has fewer than eight examples.
+    Equal windows count once. None when either label has fewer than eight examples.
     """
-    examples = findings.select(F.explode("others").alias("o")).select("o.window", "o.secret").distinct()
-    order = F.xxhash64("window")
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows of each label whose hashes are the smallest of this task."""
+        kept: tuple[dict, dict] = {}, {}
+        bounds = [1 << 64, 1 << 64]
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for _, _, window, secret in find(text or "")[1]:
+                    place = xxhash.xxh64_intdigest(window) >> 1
+                    if place < bounds[secret]:
+                        kept[secret][place] = window
+                        if len(kept[secret]) > 2 * sample:
+                            first = nsmallest(sample, kept[secret])
+                            bounds[secret] = first[-1]
+                            for gone in kept[secret].keys() - set(first):
+                                del kept[secret][gone]
+        for secret, windows in enumerate(kept):
+            first = nsmallest(sample, windows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first, pa.int64()), pa.array([windows[k] for k in first], pa.string()),
+                 pa.array([bool(secret)] * len(first), pa.bool_())],
+                ["place", "window", "secret"],
+            )
+
+    schema = "place long, window string, secret boolean"
+    examples = materialise(docs.select("text").mapInArrow(least, schema).distinct(), "examples")
     rows = [
         row for secret in (True, False)
-        for row in examples.where(F.col("secret") == secret).orderBy(order, "window").limit(sample).collect()
+        for row in examples.where(F.col("secret") == secret).orderBy("place", "window").limit(sample).collect()
     ]
     labels = np.array([row.secret for row in rows], np.float32)
     if min(labels.sum(), len(labels) - labels.sum()) < 8:
@@ -152,39 +200,37 @@ def scan(docs: DataFrame, sample: int = 4_096, recall: float = 0.95) -> DataFram
     """
     name = dict(docs.dtypes)["doc_id"]
 
+    net = fit(docs, sample, recall)
+
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find(t or "") for t in batch.column(2).to_pylist()]
-            spans = [[dict(zip(("start", "end", "kind"), s, strict=True)) for s in spans] for spans, _ in found]
-            others = [[dict(zip(("start", "end", "window", "secret"), o, strict=True)) for o in others] for _, others in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(spans, span_type), pa.array(others, other_type)],
-                ["doc_id", "copy", "spans", "others"],
-            )
+            spans, waiting = [], []
+            for k, text in enumerate(batch.column(2).to_pylist()):
+                found, others = find(text or "")
+                spans.append(set(found))
+                if net:
+                    waiting += [(k, a, b, window) for a, b, window, secret in others if not secret]
+                if len(waiting) >= TOGETHER:
+                    judge(spans, waiting)
+                    waiting = []
+            judge(spans, waiting)
+            rows = [[dict(zip(("start", "end", "kind"), s, strict=True)) for s in sorted(row, key=lambda s: (s[0], s[2]))]
+                    for row in spans]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, span_type)], ["doc_id", "copy", "spans"])
+
+    def judge(spans: list[set], windows: list[tuple]) -> None:
+        """Add each token that has a window at the threshold or above."""
+        for at in range(0, len(windows), TOGETHER):
+            some = windows[at:at + TOGETHER]
+            chances = net.scores(net.encode([window for *_, window in some]))
+            for k in np.flatnonzero(chances >= net.threshold):
+                row, a, b, _ = some[k]
+                spans[row].add((a, b, 3))
 
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())]))
-    other_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("window", pa.string()), ("secret", pa.bool_())]))
-    found = materialise(
-        docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
-        .mapInArrow(findings, f"doc_id {name}, copy long, spans {FOUND}, others {OTHER}"), "findings",
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        findings, f"doc_id {name}, copy long, spans {FOUND}"
     )
-    net = fit(found, sample, recall)
-    if net is None:
-        return found.drop("others")
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column(2).to_pylist()
-            others = [(k, o) for k, row in enumerate(batch.column(3).to_pylist()) for o in row if not o["secret"]]
-            if others:
-                chances = net.scores(net.encode([o["window"] for _, o in others]))
-                for (k, o), chance in zip(others, chances, strict=True):
-                    if chance >= net.threshold:
-                        spans[k].append({"start": o["start"], "end": o["end"], "kind": 3})
-            spans = [sorted(row, key=lambda s: (s["start"], s["kind"])) for row in spans]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, span_type)], ["doc_id", "copy", "spans"])
-
-    return found.mapInArrow(judged, f"doc_id {name}, copy long, spans {FOUND}")
 
 
 def redact(docs: DataFrame, mark: str = "[secret]", sample: int = 4_096, recall: float = 0.95) -> DataFrame:
