@@ -10,6 +10,7 @@ them. What it finds is added to the patterns' spans and never replaces them.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from heapq import nsmallest
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.tables import materialise
 
+_log = logging.getLogger(__name__)
+
 KINDS = ("assign", "access", "hex", "model")
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _assign = re.compile(
@@ -86,7 +89,7 @@ class CharacterNet:
             np.zeros(self.FILTERS), rng.normal(0, 0.3, self.FILTERS), np.zeros(1),
         ]
         self.weights = [w.astype(np.float32) for w in self.weights]
-        self.scale, self.shift, self.threshold = 1.0, 0.0, 2.0
+        self.scale, self.shift, self.threshold, self.precision = 1.0, 0.0, 2.0, 0.0
 
     @staticmethod
     def encode(windows: list[str]) -> np.ndarray:
@@ -126,7 +129,10 @@ class CharacterNet:
                     w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit scores to probabilities and set the highest threshold that keeps ``recall``."""
+        """Fit scores to probabilities and set the highest threshold that keeps ``recall``.
+
+        ``precision`` is then the share of secrets among the examples at the threshold or above.
+        """
         logit = self.forward(codes)[0].astype(np.float64)
         spread = max(logit.std(), 1e-6)
         x, a, b = logit / spread, 1.0, 0.0
@@ -134,7 +140,9 @@ class CharacterNet:
             error = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30))) - labels
             a, b = a - 0.5 * (error @ x / len(x) + 1e-3 * a), b - 0.5 * error.mean()
         self.scale, self.shift = a / spread, b
-        self.threshold = max(0.5, float(np.quantile(self.scores(codes)[labels == 1], 1 - recall, method="lower")))
+        scores = self.scores(codes)
+        self.threshold = float(np.quantile(scores[labels == 1], 1 - recall, method="lower"))
+        self.precision = float(labels[scores >= self.threshold].mean())
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
         embed, conv, bias, out, base = self.weights
@@ -188,6 +196,7 @@ def fit(docs: DataFrame, sample: int = 4_096, recall: float = 0.95) -> Character
     net = CharacterNet()
     net.train(codes[~kept], labels[~kept])
     net.calibrate(codes[kept], labels[kept], recall)
+    _log.info("Secret network: threshold %.3f, precision %.3f on examples kept from training", net.threshold, net.precision)
     return net
 
 
