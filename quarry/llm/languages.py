@@ -77,15 +77,15 @@ class ContextTree:
 
 
 def fit(docs: DataFrame, sample: int = 2_000, nodes: int = 1_000_000) -> dict[str, ContextTree]:
-    """Context trees of each value of ``lang``, learnt from ``text``.
+    """Context trees of each value of ``lang``, learnt from ``text``; ``doc_id`` helps to choose.
 
     About ``sample`` documents of each language count, chosen by a hash, each with its whole
     text; rows without a language or a letter don't count. Of all languages' runs of five
     bytes the ``nodes`` most frequent are kept, which bounds the model.
     """
-    known = docs.where("lang IS NOT NULL").select("lang", "text")
+    known = docs.where("lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
     sizes = known.groupBy(F.col("lang").alias("of")).count()
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    place = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
     chosen = known.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(place * F.col("count") < sample)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
