@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import new_work_dir
+from quarry.session import written
 
 
 def number_rows(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
@@ -16,16 +17,10 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str) -> DataFram
     rows are written to the shared work folder first, since a range is drawn from a sample
     and a second computation could draw another. Rows that tie keep the places they got.
     """
-    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "numbered")
-    counted = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+    counted = written(df.repartitionByRange(*order).sortWithinPartitions(*order).select(
         F.struct("*").alias("row"), F.spark_partition_id().alias("task"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("place"),
-    )
-    counted.write.parquet(path)
-    counted = spark.read.schema(counted.schema).parquet(path)
-    before, total = [], 0
-    for task, rows in sorted(counted.groupBy("task").count().collect()):
-        before.append((task, total))
-        total += rows
-    offsets = spark.createDataFrame(before, "task int, before long")
-    return counted.join(F.broadcast(offsets), "task").select("row.*", (F.col("place") + F.col("before")).alias(name))
+    ), "numbered")
+    rows = dict(counted.groupBy("task").count().collect())
+    before = np.cumsum([0, *(rows.get(task, 0) for task in range(max(rows, default=0)))])
+    return counted.select("row.*", (F.col("place") + F.get(F.lit(before), F.col("task"))).alias(name))

@@ -305,8 +305,7 @@ def sort_by_spec(spark: SparkSession, base: str, order_by: str = "-indicator,id"
 
 def top_bottom_n(spark: SparkSession, base: str, q: str = "-5") -> DataFrame:
     """The five smallest 2015 values of the first collection."""
-    plan = coll.define_collections(spark, base)
-    return coll.year_ranking(plan.catalog, plan.observations, 1, 2015, q)
+    return coll.year_ranking(*coll.read_collection(spark, base, 1), 1, 2015, q)
 
 
 def top_k_frequent(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

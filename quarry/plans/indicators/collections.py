@@ -27,10 +27,14 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.labels import concat_label, timestamp_iso
+from quarry.operators.numbering import number_rows
 from quarry.operators.ranking import first_by_order
 from quarry.operators.relational import scalar_value
 from quarry.session import new_work_dir
-from quarry.sources.payloads import clean_observations, distinct_pages, first_label, has_observations, observation_rows
+from quarry.sources.payloads import (
+    clean_observations, distinct_pages, first_label, has_observations, observation_rows,
+    parsed_observations, with_places,
+)
 from quarry.sources.tables import read_table
 
 # Creation time stamped on collections when the caller gives none, so reruns reproduce.
@@ -39,10 +43,11 @@ DEFAULT_IMPORT_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # Years of observations kept in a collection.
 FIRST_YEAR, LAST_YEAR = 2012, 2017
 
-# Catalog row of a collection.
+# Catalog row of a collection; ``previous_id`` is the collection that it replaced, if any.
 CATALOG_SCHEMA = StructType([
     StructField("id", LongType()), StructField("indicator", StringType()), StructField("label", StringType()),
     StructField("creation_time", TimestampType()), StructField("fetch_id", LongType()),
+    StructField("fetched_at", TimestampType()), StructField("previous_id", LongType()),
 ])
 
 # Stored observation; ``position`` numbers a collection's observations from 1 in stored
@@ -101,20 +106,30 @@ def new_collections(landed: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT
 
     Each valid indicator uses its earliest fetch (page-1 time, then fetch id) whose first
     page holds observations; indicators in ``known`` (a live catalog) are skipped and
-    never refreshed. New ids run from ``first_id`` in that fetch order; the numbering
-    window holds one row per new collection.
+    never refreshed. New ids run from ``first_id`` in that fetch order. The rows are written
+    to the work folder when they are numbered, so ids don't change when they are read again.
     """
-    # Copies of a page are identical, so picking the earliest page 1 needs no de-duplication.
-    firsts = landed.filter(F.col("opens") & ~is_invalid_id(F.col("indicator_id")))
-    chosen = first_by_order(firsts.withColumn("_order", F.struct("fetched_at", "fetch_id")),
-                            ["indicator_id"], "_order", ["fetched_at", "fetch_id", "label"])
+    chosen = first_by_order(successful_fetches(landed).filter(~is_invalid_id(F.col("indicator_id"))),
+                            ["indicator_id"], "fetch", ["fetched_at", "fetch_id", "label"])
     if known is not None:
         chosen = chosen.join(known.select(F.col("indicator").alias("indicator_id")), "indicator_id", "left_anti")
+    rows = chosen.withColumn("previous_id", F.lit(None).cast("long"))
+    return catalog_rows(number_rows(rows, ["fetched_at", "fetch_id"], "place"), import_time, first_id)
+
+
+def successful_fetches(landed: DataFrame) -> DataFrame:
+    """First pages that hold observations; ``fetch`` orders the fetches of an indicator.
+
+    Copies of a page are identical, so whoever picks one of an indicator needs no de-duplication.
+    """
+    return landed.filter("opens").withColumn("fetch", F.struct("fetched_at", "fetch_id"))
+
+
+def catalog_rows(placed: DataFrame, import_time: dt.datetime, first_id: Column | int) -> DataFrame:
+    """Catalog rows with ids from ``first_id`` in order of ``place``."""
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
-    return chosen.select(
-        (F.row_number().over(Window.orderBy("fetched_at", "fetch_id")) - 1 + start).cast("long").alias("id"),
-        F.col("indicator_id").alias("indicator"), "label",
-        F.lit(import_time).cast("timestamp").alias("creation_time"), "fetch_id")
+    return placed.select((F.col("place") - 1 + start).cast("long").alias("id"), F.col("indicator_id").alias("indicator"), "label",
+                         F.lit(import_time).cast("timestamp").alias("creation_time"), "fetch_id", "fetched_at", "previous_id")
 
 
 def stored_observations(pages: DataFrame, catalog: DataFrame, first_year: int = FIRST_YEAR,
@@ -123,7 +138,7 @@ def stored_observations(pages: DataFrame, catalog: DataFrame, first_year: int =
 
     The numbering window holds one collection, i.e. the pages of one fetch.
     """
-    pages = pages.join(catalog.select("fetch_id"), "fetch_id", "left_semi")
+    pages = with_places(pages).join(catalog.select("fetch_id"), "fetch_id", "left_semi")
     kept = clean_observations(observation_rows(pages, keep=("fetch_id", "page")), first_year, last_year)
     stored = kept.join(catalog.select(F.col("id").alias("collection_id"), "fetch_id"), "fetch_id")
     return number_observations(stored.select("collection_id", "country", "year", "value", "page", "pos"))
@@ -246,20 +261,14 @@ class CollectionStore:
         return self.catalog().join(counts, "id", "left").withColumn(
             "n_observations", F.coalesce("n_observations", F.lit(0)))
 
-    def _next_id(self) -> Column:
-        return F.coalesce(scalar_value(self.all_catalog().agg(F.max("id"))), F.lit(0)) + 1
-
-    def _stage_catalog(self, plan: DataFrame, run: str) -> DataFrame:
-        # Fix the new ids by writing them once; every later step reads this copy.
-        staged = f"{self.path}/staging/run={run}"
-        plan.write.mode("overwrite").parquet(staged)
-        return self.spark.read.schema(CATALOG_SCHEMA).parquet(staged)
+    def _next_id(self) -> int:
+        return (self.all_catalog().agg(F.max("id")).first()[0] or 0) + 1
 
     def import_pages(self, pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:
         """Import pages: create absent indicators, report a status per requested id."""
         run = _run_id()
         known = self.known()
-        catalog = self._stage_catalog(new_collections(landed_pages(pages), import_time, known, self._next_id()), run)
+        catalog = new_collections(landed_pages(pages), import_time, known, self._next_id())
         observations_path = self._run_path("observations", run)
         stored_observations(pages, catalog).write.mode("overwrite").parquet(observations_path)
         observations = self.spark.read.schema(OBSERVATION_SCHEMA).parquet(observations_path)
@@ -269,6 +278,27 @@ class CollectionStore:
         self._commit(run)
         return self.spark.read.parquet(report_path).select(*REPORT_COLUMNS)
 
+    def refresh(self, pages: DataFrame, import_time: dt.datetime = DEFAULT_IMPORT_TIME) -> DataFrame:
+        """Replace each collection that a later successful fetch in ``pages`` supersedes.
+
+        The old collection is deleted and the latest such fetch imported under a new id, in
+        order of old ids; one commit makes both visible. Returns all live collections with the
+        one that each replaced. Refreshing from the same pages again changes nothing.
+        """
+        newest = successful_fetches(landed_pages(pages)).groupBy(F.col("indicator_id").alias("indicator")).agg(
+            F.max(F.struct("fetch", "label")).alias("newest"))
+        stale = self.catalog().join(newest, "indicator").where(
+            F.col("newest.fetch") > F.struct("fetched_at", "fetch_id")
+        ).select(F.col("indicator").alias("indicator_id"), "newest.label", "newest.fetch.*", F.col("id").alias("previous_id"))
+        fresh = catalog_rows(number_rows(stale, ["previous_id"], "place"), import_time, self._next_id())
+        if not fresh.isEmpty():
+            run = _run_id()
+            stored_observations(pages, fresh).write.parquet(self._run_path("observations", run))
+            fresh.select(F.col("previous_id").alias("id")).write.parquet(self._run_path("tombstones", run))
+            fresh.write.parquet(self._run_path("collections", run))
+            self._commit(run)
+        return self.known().select("id", F.col("indicator").alias("indicator_id"), "previous_id", "fetch_id", "label", "n_observations")
+
     def land(self, batch: DataFrame, run: str) -> None:
         """Keep one batch of landed pages (any fetches, any page order) as observations.
 
@@ -279,7 +309,7 @@ class CollectionStore:
         fresh = distinct_pages(batch).join(before, ["fetch_id", "page"], "left_anti").persist()
         try:
             landed_pages(fresh).write.mode("overwrite").parquet(self._run_path("landed", run))
-            (clean_observations(observation_rows(fresh, keep=("fetch_id", "page")), FIRST_YEAR, LAST_YEAR)
+            (clean_observations(parsed_observations(fresh, keep=("fetch_id", "page")), FIRST_YEAR, LAST_YEAR)
              .select(*READING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._run_path("readings", run)))
         finally:
             fresh.unpersist()
@@ -292,7 +322,7 @@ class CollectionStore:
         not matter. Pages that land later for a collection's fetch add to its observations.
         """
         run = self.SETTLED + _run_id()
-        catalog = self._stage_catalog(new_collections(self._visible("landed").drop("run"), import_time, self.catalog(), self._next_id()), run)
+        catalog = new_collections(self._visible("landed").drop("run"), import_time, self.catalog(), self._next_id())
         if not catalog.isEmpty():
             catalog.write.mode("overwrite").parquet(self._run_path("collections", run))
             self._commit(run)
@@ -348,14 +378,11 @@ def parse_order_spec(order_by: str | None) -> list[tuple[str, bool]]:
 
 
 def list_collections(catalog: DataFrame, order_by: str | None = None) -> DataFrame:
-    """Live collections with uri, id, ISO creation time and indicator, numbered in the requested order.
-
-    The listing numbers catalog rows (one per collection) in a single ordered window.
-    """
+    """Live collections with uri, id, ISO creation time and indicator, numbered in the requested order."""
     spec = parse_order_spec(order_by)
     order = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in spec] + [F.col("id").asc()]
-    return catalog.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+    return number_rows(catalog, order, "position").select(
+        F.col("position").cast("int").alias("position"),
         collection_uri(F.col("id")).alias("uri"), "id",
         timestamp_iso(F.col("creation_time")).alias("creation_time"), "indicator")
 
@@ -434,6 +461,18 @@ def collection_delete(spark: SparkSession, base: str, ids=(2, 1, 2, 1_000_000),
     return store.delete(list(ids))
 
 
+def collection_refresh(spark: SparkSession, base: str, import_time: dt.datetime = DEFAULT_IMPORT_TIME,
+                       store_path: str | None = None) -> DataFrame:
+    """Import the pages into a store, then bring each collection up to its indicator's latest fetch.
+
+    A store that already holds the collections keeps them; one row per live collection.
+    """
+    store = CollectionStore(spark, store_path or new_work_dir(spark, "collections"))
+    pages = read_table(spark, base, "indicator_pages")
+    store.import_pages(pages, import_time)
+    return store.refresh(pages, import_time)
+
+
 def read_collection(spark: SparkSession, base: str, collection_id: int, import_time: dt.datetime = DEFAULT_IMPORT_TIME,
                     store_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Catalog row and observations of one collection, without reading those of others.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for timestamps, adaptive execution so joins and
 # shuffle partition counts are re-planned from runtime sizes, and skew-join splitting
@@ -63,3 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """The path of a new folder under the checkpoint root; Spark's writers create it."""
     return f"{checkpoint_root(spark).rstrip('/')}/quarry-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, so that it is computed once and its size is known."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from quarry.functions.labels import year_prefix
+from quarry.session import written
 
 _LABELLED = StructType([StructField("id", StringType()), StructField("value", StringType())])
 
@@ -26,9 +27,25 @@ OBSERVATION = StructType([
 ])
 
 
+def with_places(pages: DataFrame) -> DataFrame:
+    """Pages with each row's place in the files that they are read from, as column ``place``."""
+    if "place" in pages.columns:
+        return pages
+    return pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per (fetch_id, page): a page landed twice is an exact copy and counts once."""
-    return pages.dropDuplicates(["fetch_id", "page"])
+    """One row per (fetch_id, page): a page landed twice is an exact copy and counts once.
+
+    Payloads stay where they are read. Pages are grouped by key and place alone, which leaves
+    the first place of each page that landed more than once; those are few, and are written so
+    that the join knows their size. ``pages`` must come from files, or have ``place``.
+    """
+    pages = with_places(pages)
+    repeated = pages.groupBy("fetch_id", "page").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    repeated = written(repeated.where("copies > 1").drop("copies"), "repeated-pages")
+    kept = F.col("first").isNull() | (F.col("first") == F.col("place"))
+    return pages.join(repeated, ["fetch_id", "page"], "left").where(kept).drop("first", "place")
 
 
 def has_observations(payload: Column) -> Column:
@@ -49,7 +66,12 @@ def first_label(payload: Column) -> Column:
 
 def observation_rows(pages: DataFrame, keep=("fetch_id", "page", "indicator_id")) -> DataFrame:
     """One row per observation of every distinct page, with its 0-based position ``pos``."""
-    exploded = distinct_pages(pages).select(*keep, F.posexplode(observation_array(F.col("payload"))).alias("pos", "obs"))
+    return parsed_observations(distinct_pages(pages), keep)
+
+
+def parsed_observations(pages: DataFrame, keep=("fetch_id", "page", "indicator_id")) -> DataFrame:
+    """One row per observation of every row of ``pages``."""
+    exploded = pages.select(*keep, F.posexplode(observation_array(F.col("payload"))).alias("pos", "obs"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
         F.col("obs.country.value").alias("country"), F.col("obs.date").alias("date"),

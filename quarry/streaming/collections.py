@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans.indicators.collections import DEFAULT_IMPORT_TIME, CollectionStore
 from quarry.session import new_work_dir
+from quarry.sources.payloads import with_places
 from quarry.streaming.common import stream_table
 
 
@@ -26,7 +27,7 @@ def collection_import_stream(spark: SparkSession, base: str, import_time: dt.dat
     def ingest(batch: DataFrame, batch_id: int):
         store.land(batch, f"s{batch_id:012d}")
 
-    query = (stream_table(spark, base, "indicator_pages", max_files_per_trigger).writeStream
+    query = (with_places(stream_table(spark, base, "indicator_pages", max_files_per_trigger)).writeStream
              .foreachBatch(ingest).option("checkpointLocation", f"{out}/checkpoint")
              .queryName("collection_import").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from quarry.plans.indicators import collections as coll
+from quarry.session import written
 from quarry.sources.schemas import INDICATOR_PAGES
 
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -35,7 +36,7 @@ def _pages(spark):
         _page(5, " ", 1, 1, 1, [_obs("Blank", "Zed", "2013", 1.0)]),
         _page(6, "CC?", 1, 1, 1, [_obs("Question", "Zed", "2013", 1.0)]),
     ]
-    return spark.createDataFrame(rows, INDICATOR_PAGES)
+    return written(spark.createDataFrame(rows, INDICATOR_PAGES), "landed-pages")
 
 
 def _report(df):
@@ -150,3 +151,42 @@ def test_pages_audit_counts(spark, tmp_path):
     assert (a.pages_expected, a.pages_landed, a.repeated_rows, a.malformed_pages, a.not_found) == (3, 2, 1, 1, False)
     assert (a.observations, a.empty_values) == (3, 2)
     assert (b.not_found, b.observations, b.malformed_pages) == (True, 0, 0)
+
+
+def test_refresh_replaces_superseded_collections(spark, tmp_path):
+    store = coll.CollectionStore(spark, str(tmp_path / "store"))
+    pages = _pages(spark)
+    store.import_pages(pages, T0)
+    want = [(2, "BB.TWO", None, 2, "Beta", 2), (3, "AA.ONE", 1, 3, "Alpha new", 1)]
+    for _ in range(2):  # the second run finds nothing to replace
+        assert sorted(tuple(r) for r in store.refresh(pages, T0).collect()) == want
+    assert sorted((r.collection_id, r.value) for r in store.observations().collect()) == [(2, 1.0), (2, 2.0), (3, 99.0)]
+    assert _report(store.import_pages(pages, T0))["AA.ONE"] == ("existing", 3, "Alpha new", 1)
+    assert [r.status for r in store.delete([1, 3]).orderBy("position").collect()] == ["not_found", "removed"]
+
+
+def test_stopped_refresh_leaves_the_old_collections(spark, tmp_path, monkeypatch):
+    store = coll.CollectionStore(spark, str(tmp_path / "store"))
+    store.import_pages(_pages(spark), T0)
+
+    def stop(run):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "_commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.refresh(_pages(spark), T0)
+    assert sorted((r.id, r.fetch_id) for r in store.catalog().collect()) == [(1, 1), (2, 2)]
+    assert store.observations().where("collection_id = 3").isEmpty()
+
+
+def test_listing_and_ids_need_no_window_over_the_catalog(spark):
+    catalog = coll.new_collections(coll.landed_pages(_pages(spark)), T0)
+    for rows in (catalog, coll.list_collections(catalog, "-indicator")):
+        assert "Window" not in rows._jdf.queryExecution().toString()
+    assert coll.list_collections(catalog.limit(0)).isEmpty()
+
+
+def test_payloads_are_not_shuffled_to_drop_repeated_pages(spark):
+    from quarry.sources.payloads import observation_rows
+    plan = observation_rows(_pages(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "payload" in plan and "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
