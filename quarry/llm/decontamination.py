@@ -88,12 +88,14 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold
 def without_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` without those that contain any of ``items``; all columns stay."""
     leaks = contained_items(docs, items, width, threshold).select(
-        F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")
+        F.col("doc_id").alias("id"), F.col("copy").alias("same")
     ).distinct()
     leaks = materialise(leaks, "leaks")
-    return docs.join(
-        leaks, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_copy")), "left_anti"
-    )
+    # The caller's columns travel as one, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("copy"))
+    return rows.join(
+        leaks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("same")), "left_anti"
+    ).select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

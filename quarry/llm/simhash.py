@@ -137,12 +137,13 @@ def one_of_each_group(docs: DataFrame, width: int = 3, distance: int = 2) -> Dat
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "copy")
     alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     kept = groups.groupBy("component_id", alone).agg(F.min(first).alias("row")).select(
-        F.col("row.doc_id").alias("_id"), F.col("row.copy").alias("_copy")
+        F.col("row.doc_id").alias("id"), F.col("row.copy").alias("same")
     )
-    named = docs.withColumn("_text", F.xxhash64("text"))
-    return named.join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy")), "left_semi"
-    ).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    # The caller's columns travel as one, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("copy"))
+    return rows.join(
+        kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("same")), "left_semi"
+    ).dropDuplicates(["doc_id", "copy"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
