@@ -56,3 +56,15 @@ def relational_division(dividend: DataFrame, divisor: DataFrame, keys: list[str]
     return (all_keys.join(matched, keys, "left")
             .filter(F.coalesce(F.col("_matched"), F.lit(0)) == need)
             .select(*keys))
+
+
+def matched_requirements(dividend: DataFrame, required: DataFrame, key: str, value: str, group: str) -> DataFrame:
+    """Division by many divisors at once: per ``group`` and ``key``, how many required values the key has.
+
+    ``dividend`` holds (key, value) pairs and ``required`` (group, value) pairs; repeats in
+    either count once. A key covers a group when ``matched`` equals the group's size; keys
+    without any required value of a group are left out.
+    """
+    needed = required.select(group, value).where(F.col(value).isNotNull()).distinct()
+    pairs = dividend.select(key, value).join(needed.select(value).distinct(), value, "left_semi").distinct()
+    return pairs.join(needed, value).groupBy(group, key).agg(F.count(F.lit(1)).alias("matched"))

@@ -42,7 +42,7 @@ def course_enrolments_merge(spark: SparkSession, base: str, table_path_out: str
 
 
 # Defaults filled for columns a loaded file omits.
-DECLARED_DEFAULTS = {"affiliations": {"isprimary": False}}
+DECLARED_DEFAULTS = {"affiliations": {"isprimary": False}, "object_groups": {"negated": False}}
 
 
 def conform_to_schema(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

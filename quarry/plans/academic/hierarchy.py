@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.hierarchy import chain_summary, descendant_counts
+from quarry.operators.hierarchy import chain_ends, chain_summary, descendant_counts
 from quarry.plans.academic.common import is_intl, students_with_type
 from quarry.sources.tables import read_dimension, read_table
 
@@ -44,14 +44,8 @@ def subject_replacement_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_supervision_depth(spark: SparkSession, base: str) -> DataFrame:
-    """Per staff member: the top of their supervision chain, its distance, and their reports.
-
-    The ancestor pairs hold one row per (member, supervisor above them), so their size is
-    the sum of chain depths.
-    """
+    """Per staff member: the top of their supervision chain, its distance, and their reports."""
     staff = (read_table(spark, base, "people").filter(F.col("employed").isNotNull())
              .select(F.col("id").alias("node"), F.col("supervisor").alias("parent")))
-    summary, pairs = chain_summary(staff.select("node"), staff)
-    reports = descendant_counts(pairs).select(F.col("ancestor").alias("node"), F.col("descendants").alias("reports"))
-    return summary.join(reports, "node", "left").select(
-        F.col("node").alias("staff"), "top", "depth", F.coalesce("reports", F.lit(0)).cast("long").alias("reports"))
+    return chain_ends(staff, staff).select(
+        F.col("node").alias("staff"), "top", "depth", F.col("below").cast("long").alias("reports"))

@@ -233,7 +233,8 @@ def subject_pass_rates(spark: SparkSession, base: str, prefix: str = "COMP90", f
     """Per qualifying code, subject name and two-digit year: best S1 and S2 course pass rates."""
     codes = codes_offered_every_term(spark, base, prefix, first_year, last_year)
     courses = main_term_courses(spark, base).join(codes, "code", "left_semi")
-    marks = (distinct_enrolments(spark, base, "mark").filter(F.col("mark") >= 0)
+    wanted = courses.select("course").distinct()
+    marks = (distinct_enrolments(spark, base, "mark", courses=wanted).filter(F.col("mark") >= 0)
              .groupBy("course").agg(F.count(F.lit(1)).alias("n"),
                                      F.count_if(F.col("mark") >= pass_mark).alias("p")))
     rates = (courses.join(marks, "course")

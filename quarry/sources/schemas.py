@@ -91,6 +91,13 @@ AFFILIATIONS = _schema(
     ("isprimary", BooleanType()), ("starting", DateType()), ("ending", DateType()),
 )
 
+# Files may omit ``negated``; it then takes its declared default, false.
+OBJECT_GROUPS = _schema(
+    ("id", LongType()), ("name", StringType()), ("gtype", StringType()), ("glogic", StringType()),
+    ("gdefby", StringType()), ("negated", BooleanType()), ("parent", LongType()), ("definition", StringType()),
+    ("members", ArrayType(LongType())),
+)
+
 TABLES = {
     "movies": MOVIES,
     "credits": CREDITS,
@@ -104,6 +111,7 @@ TABLES = {
     "course_enrolments": COURSE_ENROLMENTS,
     "program_enrolments": PROGRAM_ENROLMENTS,
     "affiliations": AFFILIATIONS,
+    "object_groups": OBJECT_GROUPS,
 }
 
 # Enrolment tables, in dependency order.

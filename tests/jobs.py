@@ -6,6 +6,7 @@ JOB_MODULES = [
     "quarry.plans.building_blocks",
     "quarry.plans.academic.reports",
     "quarry.plans.academic.records",
+    "quarry.plans.academic.groups",
     "quarry.plans.academic.hierarchy",
     "quarry.plans.academic.approx",
     "quarry.plans.academic.models",
