@@ -105,9 +105,10 @@ def literal_to_json(c) -> Column:
     return F.regexp_replace(text, _OUTSIDE + _KEYWORD, '$1"\\\\u0001$2"')
 
 
-def _unmark(value: Column) -> Column:
-    """NULL for a marked keyword constant (None, True or False), else the value."""
-    return F.when(~value.startswith(_MARK), value)
+def _unmark(value: Column, truth: bool = False) -> Column:
+    """The value, or NULL for a marked keyword constant; with ``truth``, true and false as text."""
+    return F.when(~value.startswith(_MARK), value).when(
+        F.lit(truth) & value.isin(f"{_MARK}True", f"{_MARK}False"), F.lower(F.substring(value, 2, 5)))
 
 
 def record_schema(*fields: str) -> ArrayType:
@@ -115,16 +116,17 @@ def record_schema(*fields: str) -> ArrayType:
     return ArrayType(StructType([StructField(f, StringType(), True) for f in fields]))
 
 
-def parse_literal_list(c, *fields: str) -> Column:
-    """Parse a Python-literal list of dicts into ``array<struct<fields...>>``.
+def parse_literal_list(c, *fields: str, truths: tuple[str, ...] = ()) -> Column:
+    """Parse a Python-literal list of dicts into ``array<struct<fields...>>``, all as text.
 
-    NULL for NULL text, for text that is not a list, and for malformed text.
+    NULL for NULL text, for text that is not a list, and for malformed text. True and False
+    become ``true`` and ``false`` in the fields named in ``truths``, and NULL elsewhere.
     """
     text = _col(c)
     fields = fields or ("name",)
     parsed = F.from_json(literal_to_json(text), record_schema(*fields),
                          {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true", "mode": "PERMISSIVE"})
-    cleaned = F.transform(parsed, lambda r: F.struct(*[_unmark(r[f]).alias(f) for f in fields]))
+    cleaned = F.transform(parsed, lambda r: F.struct(*[_unmark(r[f], f in truths).alias(f) for f in fields]))
     return F.when(text.rlike(_VALID), cleaned)
 
 
