@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from importlib import resources
 
@@ -13,9 +14,9 @@ from pyspark.sql.types import StructType
 from quarry.operators import quality as checks
 from quarry.plans.academic import records, reports
 from quarry.session import new_work_dir
+from quarry.sources.changes import latest_rows, merge_rows
 from quarry.sources.files import tsv_bulk_load as load_tsv
 from quarry.sources.files import tsv_write
-from quarry.sources.keyed import KeyedTable
 from quarry.sources.schemas import ACADEMIC_TABLES, COURSE_ENROLMENTS, TABLES
 from quarry.sources.tables import read_table, table_path
 
@@ -28,17 +29,14 @@ SUITE_REPORTS = [
 
 
 def course_enrolments_merge(spark: SparkSession, base: str, table_path_out: str | None = None) -> DataFrame:
-    """Upsert the delivered enrolment rows into a keyed (student, course) table and return it.
+    """Upsert the delivered enrolment rows into a table keyed by student and course, and return it.
 
-    The rows are merged twice (a re-delivery) to show that repeating a delivery changes
-    nothing; per key the row with the latest ``recorded_at`` is current.
+    Per key the row with the latest ``recorded_at`` is current. Delivering rows again to the
+    same ``table_path_out`` changes nothing.
     """
-    path = table_path_out or new_work_dir(spark, "enrolments-keyed")
-    table = KeyedTable(spark, path, COURSE_ENROLMENTS, ["student", "course"], "recorded_at")
-    delivered = read_table(spark, base, "course_enrolments")
-    table.merge(delivered)
-    table.merge(delivered)
-    return table.read()
+    path, keys = table_path_out or new_work_dir(spark, "enrolments-keyed"), ["student", "course"]
+    merge_rows(read_table(spark, base, "course_enrolments"), path, uuid.uuid4().hex, keys, "recorded_at")
+    return latest_rows(spark, path, COURSE_ENROLMENTS, keys, "recorded_at")
 
 
 # Defaults filled for columns a loaded file omits.

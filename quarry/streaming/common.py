@@ -1,4 +1,4 @@
-"""Streaming sources and an upserting result sink shared by the streaming jobs."""
+"""Streaming sources and a result sink shared by the streaming jobs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.sources.keyed import KeyedTable
+from quarry.sources.changes import add_changes, latest_rows
 from quarry.sources.schemas import TABLES
 
 
@@ -18,38 +18,22 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(f"{base.rstrip('/')}/{name}.parquet*")
 
 
-def result_table(spark: SparkSession, out_dir: str, schema: StructType, keys: list[str]) -> KeyedTable:
-    """The keyed table a streaming job publishes into (latest batch wins per key)."""
-    full = StructType(schema.fields + [StructField("batch", LongType())])
-    return KeyedTable(spark, f"{out_dir.rstrip('/')}/published", full, keys, "batch")
+def publish_updates(result: DataFrame, out_dir: str, keys: list[str], query_name: str) -> DataFrame:
+    """Run an update-mode streaming aggregation over everything available; the published rows.
 
-
-def publish_updates(result: DataFrame, out_dir: str, keys: list[str], query_name: str) -> KeyedTable:
-    """Run an update-mode streaming aggregation over everything available and upsert the
-    rows each batch changes into a keyed result table.
-
-    Only changed keys are written, into the hash buckets they fall in. Progress and
-    aggregation state live in ``out_dir/checkpoint``; a restart resumes after the last
-    committed batch, and a replayed batch upserts the same rows again, so nothing is lost
-    or counted twice.
+    Each batch appends only the keys that it changes, and the latest batch wins a key.
+    Progress and aggregation state live in ``out_dir/checkpoint``; a restart resumes after the
+    last finished batch, and a replayed batch replaces its own rows, so nothing is lost or
+    counted twice.
     """
-    table = result_table(result.sparkSession, out_dir, result.schema, keys)
+    path = f"{out_dir.rstrip('/')}/published"
 
-    def upsert(batch: DataFrame, batch_id: int):
-        # The merge reads the batch more than once; keep it rather than recompute it.
-        rows = batch.withColumn("batch", F.lit(batch_id).cast("long")).persist()
-        try:
-            table.merge(rows)
-        finally:
-            rows.unpersist()
+    def publish(batch: DataFrame, batch_id: int):
+        add_changes(batch.withColumn("batch", F.lit(batch_id).cast("long")), path, f"b{batch_id:012d}")
 
-    query = (result.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (result.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint").queryName(query_name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return table
-
-
-def published(table: KeyedTable) -> DataFrame:
-    """Current published rows of a streaming result."""
-    return table.read().drop("batch")
+    schema = StructType([*result.schema.fields, StructField("batch", LongType())])
+    return latest_rows(result.sparkSession, path, schema, keys, "batch").drop("batch")

@@ -15,7 +15,7 @@ from quarry.functions.labels import utc_day
 from quarry.functions.numeric import rounded_ratio
 from quarry.plans.academic.common import course_terms, mark_counts
 from quarry.session import new_work_dir
-from quarry.streaming.common import publish_updates, published, stream_table
+from quarry.streaming.common import publish_updates, stream_table
 
 
 def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -27,9 +27,9 @@ def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None =
     land before their course count once it is there."""
     out = out_dir or new_work_dir(spark, "marks-stream")
     stream = stream_table(spark, base, "course_enrolments", max_files_per_trigger)
-    table = publish_updates(mark_counts(stream.dropDuplicates(["student", "course"])), out, ["course"],
+    latest = publish_updates(mark_counts(stream.dropDuplicates(["student", "course"])), out, ["course"],
                             "enrolment_marks")
-    return published(table).join(course_terms(spark, base), "course", "left_semi").select(
+    return latest.join(course_terms(spark, base), "course", "left_semi").select(
         "course", "enrolled", "marked", "passed", rounded_ratio("passed", "marked").alias("pass_rate"))
 
 
@@ -49,7 +49,7 @@ def daily_result_entries_stream(spark: SparkSession, base: str, out_dir: str | N
     """
     out = out_dir or new_work_dir(spark, "daily-stream")
     stream = stream_table(spark, base, "course_enrolments", max_files_per_trigger)
-    table = publish_updates(daily_student_entries(stream), out, ["day", "student"], "daily_entries")
-    return (published(table).groupBy("day")
+    latest = publish_updates(daily_student_entries(stream), out, ["day", "student"], "daily_entries")
+    return (latest.groupBy("day")
             .agg(F.sum("entries").alias("entries"), F.sum("marked").alias("marked"),
                  F.count(F.lit(1)).alias("students")))

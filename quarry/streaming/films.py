@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.films.charts import with_tokens
 from quarry.session import new_work_dir
-from quarry.streaming.common import publish_updates, published, stream_table
+from quarry.streaming.common import publish_updates, stream_table
 
 
 def genre_mentions(movies: DataFrame) -> DataFrame:
@@ -21,4 +21,4 @@ def film_genre_counts_stream(spark: SparkSession, base: str, out_dir: str | None
     """Running genre mention counts over the movie files; returns the latest published counts."""
     out = out_dir or new_work_dir(spark, "genre-stream")
     stream = stream_table(spark, base, "movies", max_files_per_trigger)
-    return published(publish_updates(genre_mentions(stream), out, ["genre"], "genre_counts"))
+    return publish_updates(genre_mentions(stream), out, ["genre"], "genre_counts")
