@@ -60,20 +60,24 @@ def _list_of_dicts(depth: int = 3) -> str:
 
 _VALID = _list_of_dicts()
 
-# What Python allows outside strings and JSON doesn't: a quick test of whether a cell may hold
-# it, then the pattern of the text up to its next place, and what replaces that.
+# What Python allows outside strings and JSON doesn't: the pattern of the text up to its next
+# place, and what replaces that.
 _REWRITES = [
     # A comma before a closing bracket.
-    (r",\s*[\]})]", rf"\G((?:[^\"',]++|{_QUOTED}|,(?!\s*+[\]}})]))*+),", "$1"),
+    (rf"\G((?:[^\"',]++|{_QUOTED}|,(?!\s*+[\]}})]))*+),", "$1"),
     # Tuples become lists.
-    (r"[:,\[(]\s*\(", rf"\G((?:[^\"'(]++|{_QUOTED})*+)\(", "$1["),
-    (r"\)\s*[,}\])]", rf"\G((?:[^\"')]++|{_QUOTED})*+)\)", "$1]"),
+    (rf"\G((?:[^\"'(]++|{_QUOTED})*+)\(", "$1["),
+    (rf"\G((?:[^\"')]++|{_QUOTED})*+)\)", "$1]"),
     # Strings side by side are one string; a second pass joins those that the first has joined.
-    *2 * [(r"[^\s:,\[{(][\"']\s*[\"'][^\s:,\]})]",
-           rf"\G((?:[^\"']++|{_QUOTED}(?!\s*+[\"']))*+)([\"'])((?:(?!\2)[^\\]|\\.)*+)\2\s*+([\"'])((?:(?!\2|\4)[^\\]|\\.)*+)\4",
+    *2 * [(rf"\G((?:[^\"']++|{_QUOTED}(?!\s*+[\"']))*+)([\"'])((?:(?!\2)[^\\]|\\.)*+)\2\s*+([\"'])((?:(?!\2|\4)[^\\]|\\.)*+)\4",
            "$1$2$3$5$2")],
 ]
 
+# Quick test of whether a cell may hold any of that, or an escape: a backslash, a round bracket,
+# a comma before a closing one, or two quotes with nothing but space between. It looks further
+# only at these few characters.
+_UNLIKE_JSON = r"[\\(,\"'](?:(?<=[\\(])|(?<=,)\s*+[\]}]|(?<=[\"'])\s*+[\"'])"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -98,10 +102,10 @@ def literal_to_json(c) -> Column:
     changed = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
     changed = F.regexp_replace(changed, _QUOTE_ESCAPE, r"$1\\u0027")
     changed = _long_characters(F.regexp_replace(changed, _SHORT_ESCAPE, r"$1\\u$2"))
-    for _, place, new in _REWRITES:
+    for place, new in _REWRITES:
         changed = F.regexp_replace(changed, place, new)
     # One test and one chain: each further condition would repeat all expressions before it.
-    text = F.when(text.rlike("|".join([r"\\[xU']", *(test for test, _, _ in _REWRITES[:4])])), changed).otherwise(text)
+    text = F.when(text.rlike(_UNLIKE_JSON), changed).otherwise(text)
     return F.regexp_replace(text, _OUTSIDE + _KEYWORD, '$1"\\\\u0001$2"')
 
 

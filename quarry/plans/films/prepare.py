@@ -78,9 +78,10 @@ def film_prepare(spark: SparkSession, base: str) -> DataFrame:
 
 
 def film_prepare_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write the joined films as CSV and the prepared table, then return the prepared rows in order."""
-    write_film_outputs(spark, base, out_dir or new_work_dir(spark, "films"))
-    return film_prepare(spark, base)
+    """Write the joined films as CSV and the prepared table, then return that table's rows in order."""
+    paths = write_film_outputs(spark, base, out_dir or new_work_dir(spark, "films"))
+    date = F.to_date("release_date", "dd/MM/yyyy")
+    return spark.read.parquet(paths["prepared"]).orderBy(date.desc_nulls_last(), "id")
 
 
 def write_film_outputs(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
