@@ -48,7 +48,7 @@ def write_files(df: DataFrame, path: str, last_byte: str = "\n") -> None:
      .option("maxRecordsPerFile", 1).text(path))
 
 
-def read_files(spark: SparkSession, path: str, **names: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str | list[str], **names: str) -> DataFrame:
     """The files of ``write_files``: folder columns with their given types, then ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     keys = [F.regexp_extract("path", f"/{n}=([^/]+)", 1).cast(t).alias(n) for n, t in names.items()]

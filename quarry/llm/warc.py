@@ -2,8 +2,9 @@
 
 A bundle is a sequence of independent Zstandard frames of whole WARC records, closed by a
 seek table in a skippable frame that lists every frame's sizes. Plain decoders read a bundle
-from end to end; with the table a reader opens the one frame that holds a record. Records
-are addressed by bundle, frame and offset within the frame.
+from end to end; with the table a reader opens the one frame that holds a record. A table
+beside the archive maps each page_id to the bundle, the frame and the offset within the frame
+of its record.
 """
 
 from __future__ import annotations
@@ -167,8 +168,49 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, bundle="string").mapInArrow(records, RECORD)
 
 
+def index_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Store the places of all records beside the archive, by page_id, and return that table."""
+    records = read_archive(spark, path)
+    records.repartitionByRange("page_id").sortWithinPartitions("page_id").write.parquet(f"{path}-places")
+    return spark.read.schema(records.schema).parquet(f"{path}-places")
+
+
+def look_up(spark: SparkSession, path: str, page_ids: list[int]) -> DataFrame:
+    """The payloads of a few pages of an indexed archive: page_id, payload (binary).
+
+    Only the bundles that hold them are read, and of those only their frames are opened. A
+    revisit gives the payload of the page that it refers to. Ids without a record give no row;
+    repeated records of one id give a row each.
+    """
+    places = spark.read.parquet(f"{path}-places")
+    asked = places.where(F.col("page_id").isin(page_ids)).collect()
+    origins = {row.refers_to for row in asked if row.refers_to is not None}
+    # Records of one origin are equal, so any of them serves.
+    held = {row.page_id: row for row in places.where(F.col("page_id").isin([*origins])).collect()} if origins else {}
+    wanted: dict[str, list] = {}
+    for row in asked:
+        place = row if row.refers_to is None else held[row.refers_to]
+        wanted.setdefault(place.bundle, []).append((place.frame, place.offset, row.page_id))
+
+    def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                content, frames = content.as_py(), {}
+                for frame, offset, page_id in sorted(wanted[name]):
+                    if frame not in frames:
+                        frames = {frame: read_frame(content, frame)}
+                    block = bytes(parse(frames[frame], offset)[1])
+                    payload = block.split(b"\r\n\r\n", 1)[1]
+                    yield pa.RecordBatch.from_arrays([pa.array([page_id]), pa.array([payload], pa.binary())], ["page_id", "payload"])
+
+    if not wanted:
+        return spark.createDataFrame([], "page_id long, payload binary")
+    folders = [f"{path}/bundle={name}" for name in wanted]
+    return read_files(spark, folders, bundle="string").mapInArrow(payloads, "page_id long, payload binary")
+
+
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages in the work folder and list the records read back."""
     path = new_work_dir(spark, "archive") + "/bundles"
     write_archive(spark.read.parquet(f"{base_dir}/pages.parquet"), path)
-    return read_archive(spark, path)
+    return index_archive(spark, path)
