@@ -7,6 +7,10 @@ Equal windows have equal minimisers and meet in one pack, where sorting finds th
 doc_id of each. A task first settles repeats among its own documents and sends only the
 earliest of them, so a passage in a third of all documents reaches its pack once per task
 batch and not once per document.
+
+Runs of words that are frequent in the corpus come last in the order of hashes, so that
+common phrases seldom are minimisers. A window made of nothing else goes to a pack by its own
+hash, which spreads the windows of one frequent minimiser over all packs.
 """
 
 from __future__ import annotations
@@ -21,12 +25,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import shuffle_partitions
+from quarry.llm.tables import materialise, shuffle_partitions
 from quarry.llm.words import coded_words, slices
 
 WINDOW = 13
 GRAM = 3
 _SPANS = "doc_id long, copy int, first int, last int"
+# A run of words is frequent if its bin holds over one in ``SHARES`` of a pack's part of all runs.
+BINS, SHARES = 256, 16
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -74,7 +80,47 @@ def _spans(doc: np.ndarray, copy: np.ndarray, first: np.ndarray, last: np.ndarra
             pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
 
 
-def _packed(docs: pa.RecordBatch, packs: int) -> Iterator[pa.RecordBatch]:
+def frequent_runs(texts: DataFrame, packs: int) -> np.ndarray:
+    """Which of ``BINS * packs`` bins hold frequent runs of ``GRAM`` words, counted over all texts.
+
+    A task reports only bins that are frequent in its own texts, at most ``2 * SHARES * packs``.
+    """
+    bins, most = BINS * packs, SHARES * packs
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(bins, np.int64)
+        for batch in slices(batches, text=0):
+            _, _, words, _ = coded_words(pc.ascii_split_whitespace(batch.column(0).fill_null("")))
+            counts += np.bincount((run_hash(words, GRAM, _FACTORS[1]) % np.uint64(bins)).astype(np.int64), minlength=bins)
+        total = counts.sum()
+        many = np.flatnonzero(counts * 2 * most > total)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[-1, many]), pa.array(np.r_[total, counts[many]])], ["bin", "n"]
+        )
+
+    found = materialise(
+        texts.select("text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")), "runs"
+    )
+    total = found.where("bin = -1").select("n").first()
+    frequent = np.zeros(bins, bool)
+    if total:
+        frequent[[row.bin for row in found.where((F.col("bin") >= 0) & (F.col("n") * most > total.n)).collect()]] = True
+    return frequent
+
+
+def minimisers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """What decides the pack of each window: its least run of words, or its own hash if all are frequent."""
+    grams = run_hash(words, GRAM, _FACTORS[1])
+    late = frequent[(grams % np.uint64(len(frequent))).astype(np.int64)]
+    grams = grams >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63)
+    count = max(0, len(words) - WINDOW + 1)
+    least = grams[:count]
+    for j in range(1, WINDOW - GRAM + 1):
+        least = np.minimum(least, grams[j:j + count])
+    return np.where(least >> np.uint64(63), run_hash(words, WINDOW, _FACTORS[0]), least)
+
+
+def _packed(docs: pa.RecordBatch, packs: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Settled spans of one slice of documents, then its super-k-mers, one row per pack."""
     names = ["pack", "blob", "doc_id", "copy", "first", "last"]
     ids, copies = docs.column(0).fill_null(0).to_numpy(), docs.column(1).to_numpy()
@@ -95,10 +141,7 @@ def _packed(docs: pa.RecordBatch, packs: int) -> Iterator[pa.RecordBatch]:
         [pa.array(ids[owner] % packs, pa.int32()), pa.nulls(len(first), pa.binary()), *settled], names
     )
 
-    grams = run_hash(words, GRAM, _FACTORS[1])
-    least = grams[:count]
-    for j in range(1, WINDOW - GRAM + 1):
-        least = np.minimum(least, grams[j:j + count])
+    least = minimisers(words, frequent)
     at = at[~gone]
     first, last = runs(at, least[at])
     if not len(first):
@@ -155,10 +198,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     parts = shuffle_partitions(texts.sparkSession)
     packs = 2 * parts
+    frequent = frequent_runs(texts, packs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=2):
-            yield from _packed(batch, packs)
+            yield from _packed(batch, packs, frequent)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> Iterator[tuple[int, bytes]]:
