@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import materialise, shuffle_partitions
-from quarry.llm.words import coded_words, slices
+from quarry.llm.words import hashed_words, slices
 
 WINDOW = 13
 GRAM = 3
@@ -37,11 +37,13 @@ _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def run_hash(words: np.ndarray, width: int, factor: np.uint64) -> np.ndarray:
-    """Hash of the ``width`` words from each position on."""
-    count = max(0, len(words) - width + 1)
-    total = np.zeros(count, np.uint64)
-    for j in range(width):
-        total = (total ^ (total >> np.uint64(29))) * factor + words[j:j + count]
+    """Hash of the ``width`` words from each position on, by joining runs half as long."""
+    total, span = words, 1
+    while span < width:
+        step = min(span, width - span)
+        left = total[:max(0, len(total) - step)]
+        total = (left ^ (left >> np.uint64(29))) * factor + total[step:]
+        span += step
     return total * factor ^ (total >> np.uint64(32))
 
 
@@ -90,7 +92,7 @@ def frequent_runs(texts: DataFrame, packs: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(bins, np.int64)
         for batch in slices(batches, text=0):
-            _, _, words, _ = coded_words(pc.ascii_split_whitespace(batch.column(0).fill_null("")))
+            _, words, _ = hashed_words(batch.column(0))
             counts += np.bincount((run_hash(words, GRAM, _FACTORS[1]) % np.uint64(bins)).astype(np.int64), minlength=bins)
         total = counts.sum()
         many = np.flatnonzero(counts * 2 * most > total)
@@ -125,7 +127,7 @@ def _packed(docs: pa.RecordBatch, packs: int, frequent: np.ndarray) -> Iterator[
     names = ["pack", "blob", "doc_id", "copy", "first", "last"]
     ids, copies = docs.column(0).fill_null(0).to_numpy(), docs.column(1).to_numpy()
     named = docs.column(0).is_valid().to_numpy(zero_copy_only=False)
-    distinct, codes, words, row = coded_words(pc.ascii_split_whitespace(docs.column(2).fill_null("")))
+    flat, words, row = hashed_words(docs.column(2))
     count = len(words) - WINDOW + 1
     if count <= 0:
         return
@@ -154,7 +156,7 @@ def _packed(docs: pa.RecordBatch, packs: int, frequent: np.ndarray) -> Iterator[
     places = np.arange(ends[-1]) + np.repeat(start - (ends - size), size)
     bounds = np.r_[np.flatnonzero(np.r_[True, pack[1:] != pack[:-1]]), len(pack)]
     cuts = np.r_[0, ends][bounds].astype(np.int32)
-    texts = pc.binary_join(pa.ListArray.from_arrays(cuts, distinct.take(pa.array(codes[places]))), " ").cast(pa.binary())
+    texts = pc.binary_join(pa.ListArray.from_arrays(cuts, flat.take(pa.array(places))), " ").cast(pa.binary())
     squeeze = zstandard.ZstdCompressor(level=1).compress
     owner, blobs = row[start], []
     for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -178,7 +180,7 @@ def _settle(blobs: list[bytes]) -> pa.RecordBatch:
         heads.append((np.frombuffer(data, "<i8", n, 8), *(np.frombuffer(data, "<i4", n, 8 + 8 * n + 4 * n * k) for k in range(3))))
         texts.append(data[8 + 20 * n:])
     doc, copy, start, size = (np.concatenate(x) for x in zip(*heads, strict=True))
-    _, _, words, _ = coded_words(pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string())))
+    _, words, _ = hashed_words(pa.array(texts, pa.binary()).cast(pa.string()))
     part = np.repeat(np.arange(len(size)), size)
     count = max(0, len(words) - WINDOW + 1)
     at = np.flatnonzero(part[:count] == part[WINDOW - 1:][:count])
