@@ -7,6 +7,7 @@ JOB_MODULES = [
     "quarry.plans.academic.reports",
     "quarry.plans.academic.records",
     "quarry.plans.academic.groups",
+    "quarry.plans.academic.facts",
     "quarry.plans.academic.hierarchy",
     "quarry.plans.academic.approx",
     "quarry.plans.academic.models",
@@ -16,6 +17,7 @@ JOB_MODULES = [
     "quarry.plans.films.charts",
     "quarry.plans.indicators.collections",
     "quarry.plans.indicators.analysis",
+    "quarry.plans.indicators.revisions",
     "quarry.streaming.enrolments",
     "quarry.streaming.films",
     "quarry.streaming.collections",
