@@ -81,7 +81,8 @@ def timetable_clashes(spark: SparkSession, base: str) -> DataFrame:
         F.sequence(c["starttime"], c["endtime"] - 1), lambda hour: F.struct(c["dayofwk"].alias("day"), hour.alias("hour"))))
     courses = read_table(spark, base, "courses").select(
         F.col("id").alias("course"), "semester", F.array_distinct(F.flatten(hours)).alias("hours")).where(F.size("hours") > 0)
-    taken = distinct_enrolments(spark, base, courses=courses).join(courses.select("course", "semester"), "course")
+    enrolled = read_table(spark, base, "course_enrolments").select("student", "course")
+    taken = enrolled.join(courses.select("course", "semester"), "course").distinct()
     a, b = (taken.select("student", "semester", F.col("course").alias(f"course_{side}")) for side in "ab")
     pairs = (a.join(b, ["student", "semester"]).where("course_a < course_b")
              .groupBy("course_a", "course_b", "semester").agg(F.count(F.lit(1)).alias("students")))
