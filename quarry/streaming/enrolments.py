@@ -19,7 +19,7 @@ from quarry.streaming.common import publish_updates, stream_table
 
 
 def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per existing course: distinct students, marked and passed rows and pass rate, kept
     current from the enrolment stream; returns the latest published result.
 

@@ -28,6 +28,21 @@ def _same(a, b):
     assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
 
 
+def _batches(out):
+    return len([f for f in os.listdir(os.path.join(out, "checkpoint", "commits")) if not f.startswith(".")])
+
+
+def test_marks_stream_takes_small_files_together(spark, tmp_path):
+    base, landing, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, base, "course_enrolments", landing, 4)
+    read_table(spark, base, "courses").write.parquet(os.path.join(landing, "courses.parquet"))
+    got = enrolments.enrolment_marks_stream(spark, landing, out_dir=out).collect()
+    assert _batches(out) == 1
+    # As many batches as files give the same counts.
+    _same(enrolments.enrolment_marks_stream(spark, landing, str(tmp_path / "each"), max_files_per_trigger=1).collect(), got)
+    assert _batches(str(tmp_path / "each")) == 4
+
+
 def test_marks_stream_equals_batch_and_survives_restart(spark, tmp_path):
     base = os.path.join(data_root(), "odd")
     landing = str(tmp_path / "landing")
