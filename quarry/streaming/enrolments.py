@@ -33,23 +33,27 @@ def enrolment_marks_stream(spark: SparkSession, base: str, out_dir: str | None =
         "course", "enrolled", "marked", "passed", rounded_ratio("passed", "marked").alias("pass_rate"))
 
 
-def daily_student_entries(enrolments: DataFrame) -> DataFrame:
-    """Streaming per (UTC day, student) entry counts over de-duplicated enrolments."""
-    return (enrolments.dropDuplicates(["student", "course"])
-            .withColumn("day", utc_day("recorded_at"))
-            .groupBy("day", "student").agg(F.count(F.lit(1)).alias("entries"), F.count("mark").alias("marked")))
+def daily_entries(enrolments: DataFrame) -> DataFrame:
+    """Streaming entry, mark and distinct student counts per UTC day.
 
+    Every row is counted twice over: as an entry, once for each (student, course), and as its
+    student's presence, once for each (student, day). One de-duplication serves both, and what
+    is published is a row for each day.
+    """
+    kinds = F.array(
+        F.struct(F.lit(True).alias("entry"), "course", F.lit(None).cast("date").alias("present")),
+        F.struct(F.lit(False).alias("entry"), F.lit(None).cast("long").alias("course"), F.col("day").alias("present")))
+    return (enrolments.select("student", "course", "mark", utc_day("recorded_at").alias("day"))
+            .select("student", "mark", "day", F.inline(kinds))
+            .dropDuplicates(["entry", "student", "course", "present"])
+            .groupBy("day").agg(F.count_if("entry").alias("entries"),
+                                F.count_if(F.col("entry") & F.col("mark").isNotNull()).alias("marked"),
+                                F.count_if(~F.col("entry")).alias("students")))
 
-def daily_result_entries_stream(spark: SparkSession, base: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Results entered per UTC day: rows, marked rows and distinct students.
 
-    The stream keeps per (day, student) counts, so the day totals and the distinct
-    student count are a plain roll-up of the published state.
-    """
+def daily_result_entries_stream(spark: SparkSession, base: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Results entered per UTC day: rows, marked rows and distinct students."""
     out = out_dir or new_work_dir(spark, "daily-stream")
     stream = stream_table(spark, base, "course_enrolments", max_files_per_trigger)
-    latest = publish_updates(daily_student_entries(stream), out, ["day", "student"], "daily_entries")
-    return (latest.groupBy("day")
-            .agg(F.sum("entries").alias("entries"), F.sum("marked").alias("marked"),
-                 F.count(F.lit(1)).alias("students")))
+    return publish_updates(daily_entries(stream), out, ["day"], "daily_entries")

@@ -1,5 +1,6 @@
 """Streaming jobs over files landed one by one, restarted, and re-delivered."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from quarry.compare import diff_rows
 from quarry.plans.academic import records
 from quarry.plans.films import charts
 from quarry.plans.indicators import collections as coll
+from quarry.sources.schemas import TABLES
 from quarry.sources.tables import read_table
 from quarry.streaming import collections as coll_stream
 from quarry.streaming import enrolments, films
@@ -81,6 +83,20 @@ def test_daily_entries_stream_restart(spark, tmp_path):
     _same(enrolments.daily_result_entries_stream(spark, landing, out_dir=out).collect(), first)
 
 
+def test_daily_entries_count_students_once_over_batches(spark, tmp_path):
+    first, second = dt.datetime(2020, 1, 1, 9), dt.datetime(2020, 1, 2, 9)
+    files = [[(1, 1, 50, first), (1, 2, None, first), (2, 1, 70, second)],  # made up for the test
+             [(1, 3, 60, first), (1, 1, 50, first), (None, 1, 40, second), (3, 4, 80, None)]]
+    for rows in files:
+        spark.createDataFrame([(s, c, m, None, None, at) for s, c, m, at in rows], TABLES["course_enrolments"]).coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "course_enrolments.parquet"))
+    want = [(first.date(), 3, 2, 1), (second.date(), 2, 2, 2), (None, 1, 1, 1)]
+    for name, most, batches in (("all", None, 1), ("each", 1, 2)):
+        out = str(tmp_path / name)
+        _same(enrolments.daily_result_entries_stream(spark, str(tmp_path), out, most).collect(), want)
+        assert _batches(out) == batches
+
+
 def test_genre_stream_counts_every_movie(spark, tmp_path):
     base = os.path.join(data_root(), "odd")
     landing = str(tmp_path / "landing")
