@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import distinct_enrolments, read_dimension, read_table
+from quarry.sources.tables import distinct_enrolments, read_dimension, read_table, spread
 
 
 def semester_ids(spark: SparkSession, base: str, year: int, term: str) -> DataFrame:
@@ -37,6 +37,25 @@ def enrolments_in_courses(spark: SparkSession, base: str, *columns: str,
     return enr.join(courses, "course")
 
 
+def enrolments_by_student(spark: SparkSession, base: str, courses: DataFrame, *columns: str) -> DataFrame:
+    """Enrolments joined to ``courses`` (column ``course`` and others), each student's rows in one task.
+
+    Repeats are kept. Only the courses are held in memory for the join, so neither a large
+    table nor a course with a large share of it needs more; grouping by student, with or
+    without more columns, shuffles nothing again.
+    """
+    enrolments = read_table(spark, base, "course_enrolments")
+    joined = enrolments.select("student", "course", *columns).join(courses.hint("shuffle_hash"), "course")
+    return spread(joined, enrolments.count(), "student")
+
+
+def term_marks(spark: SparkSession, base: str) -> DataFrame:
+    """De-duplicated marks (mark >= 0) in existing courses with their semester, by student."""
+    terms = course_terms(spark, base).select("course", "semester")
+    rows = enrolments_by_student(spark, base, terms, "mark")
+    return rows.dropDuplicates(["student", "course"]).filter(F.col("mark") >= 0)
+
+
 def mark_counts(enrolments: DataFrame, pass_mark: int = 50) -> DataFrame:
     """Per course: enrolled, marked and passed, over rows distinct in (student, course)."""
     return enrolments.groupBy("course").agg(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.functions.labels import utc_midnight_after
 from quarry.functions.numeric import integer_percent, rounded_ratio
 from quarry.plans.academic.common import (
-    course_terms, enrolments_in_courses, existing_course_counts, is_intl, standing_rule, students_with_type,
+    course_terms, enrolments_by_student, enrolments_in_courses, existing_course_counts, is_intl, standing_rule,
+    students_with_type, term_marks,
 )
 from quarry.plans.academic.reports import codes_offered_every_term, main_term_courses, program_student_counts
 from quarry.sources.tables import read_dimension, read_table
@@ -234,8 +235,8 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     years = read_dimension(spark, base, "semesters").filter(F.col("year").isNotNull()).select(
         F.col("id").alias("semester"), "year")
     taught = course_terms(spark, base).join(years, "semester").select("course", "year")
-    active = (read_table(spark, base, "course_enrolments").filter(F.col("student").isNotNull())
-              .select("student", "course").join(taught, "course").select("student", "year").distinct())
+    active = (enrolments_by_student(spark, base, taught).filter(F.col("student").isNotNull())
+              .select("student", "year").distinct())
     cohort = F.min("year").over(Window.partitionBy("student"))
     counts = (active.withColumn("cohort", cohort).groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_after"))
               .agg(F.count(F.lit(1)).alias("students")))
