@@ -15,8 +15,8 @@ from quarry.operators.quality import (
     broken_rules, null_counts, repeated_keys, rule_violations,
 )
 from quarry.session import new_work_dir
-from quarry.sources.schemas import ACADEMIC_TABLES
-from quarry.sources.tables import read_table
+from quarry.sources.schemas import ACADEMIC_TABLES, FIXED_TABLES
+from quarry.sources.tables import read_table, spread
 
 # Columns declared NOT NULL (key columns included), per table.
 REQUIRED_COLUMNS = {
@@ -39,6 +39,9 @@ DECLARED_KEYS = [
     ("affiliations", ["staff", "orgunit", "role", "starting"]),
 ]
 
+# The first of them for each table, its primary key.
+PRIMARY_KEYS = {table: keys for table, keys in reversed(DECLARED_KEYS)}
+
 # Declared references: (child table, child column, parent name). ``courses.staff.staff``
 # is a reference from every element of the staff list.
 FOREIGN_KEYS = [
@@ -210,7 +213,11 @@ def _with_reference_flags(tables: dict[str, DataFrame], table: str, df: DataFram
             df = df.join(bad_rows, "_rowkey", "left").drop("_rowkey")
             df = df.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
         else:
-            df = df.join(keys, df[column] == keys["_k"], "left").drop("_k")
+            if parent in ("students", "staff") or parent.split(".")[0] not in FIXED_TABLES:
+                keys = keys.hint("shuffle_hash")  # holds the keys in memory and not the rows
+            # Rows without a reference match nothing, so they may go to any task; by NULL all would go to one.
+            value = F.coalesce(F.col(column).cast("long"), F.xxhash64(*PRIMARY_KEYS[table]))
+            df = df.join(keys, value == keys["_k"].cast("long"), "left").drop("_k")
             df = df.withColumn(flag, F.col(column).isNotNull() & F.col(flag).isNull())
         checks[f"{t}.{column} -> {parent}"] = F.col(flag)
     return df, checks
@@ -218,7 +225,8 @@ def _with_reference_flags(tables: dict[str, DataFrame], table: str, df: DataFram
 
 def quarantine_plan(tables: dict[str, DataFrame], table: str) -> DataFrame:
     """Distinct rows of a table with ``_broken``, the names of the rules each one breaks."""
-    df = tables[table].distinct()
+    # Equal rows have equal keys.
+    df = spread(tables[table], tables[table].count(), *PRIMARY_KEYS[table]).distinct()
     source_cols = df.columns
     df, fk_checks = _with_reference_flags(tables, table, df)
     checks = {**_row_checks(table, df), **fk_checks}

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from quarry.plans.academic import quality
+from quarry.sources import tables
 from quarry.sources.schemas import TABLES
 from quarry.sources.tables import read_table
 from tests.conftest import data_root
@@ -58,3 +59,10 @@ def test_clean_load_partitions_rows(spark, tmp_path):
     # A rerun replaces the earlier output rather than adding to it.
     again = {r.table_name: r.rows_kept for r in quality.academic_tables_load(spark, folder, out).collect()}
     assert spark.read.parquet(f"{out}/clean/course_enrolments").count() == again["course_enrolments"]
+
+
+def test_clean_load_deals_rows_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
+    rows = [(i, i, 2000, "S1", "n", "l", dt.date(2000, 1, 1), dt.date(2000, 6, 1)) for i in (1, 2, 3, 4, 5, 5)]
+    checked = quality.quarantine_plan({"semesters": spark.createDataFrame(rows, TABLES["semesters"])}, "semesters")
+    assert checked.rdd.getNumPartitions() == 4 and checked.count() == 5
