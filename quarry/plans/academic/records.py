@@ -22,8 +22,7 @@ def course_pass_rates(spark: SparkSession, base: str, pass_mark: int = 50) -> Da
 
 def student_term_averages(spark: SparkSession, base: str, pass_mark: int = 50) -> DataFrame:
     """Per student and semester: marks, average mark rounded half up, and passes."""
-    rows = enrolments_in_courses(spark, base, "mark").filter(F.col("mark") >= 0)
-    return (rows.groupBy("student", "semester")
+    return (term_marks(spark, base).groupBy("student", "semester")
             .agg(F.count(F.lit(1)).alias("marks"), F.sum("mark").alias("_total"),
                  F.count_if(F.col("mark") >= pass_mark).alias("passed"))
             .select("student", "semester", "marks", rounded_ratio("_total", "marks", 2, 5).alias("avg_mark"), "passed"))

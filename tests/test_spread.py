@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.plans.academic import common
+from quarry.plans.academic import common, records
 from quarry.sources import tables
 from quarry.sources.schemas import TABLES
 
@@ -21,3 +21,10 @@ def base(spark, tmp_path, monkeypatch):
 def test_enrolments_by_student(spark, base):
     rows = common.enrolments_by_student(spark, base, common.course_terms(spark, base))
     assert rows.rdd.getNumPartitions() == 10 and rows.count() == 95
+
+
+def test_student_term_averages(spark, base):
+    rows = records.student_term_averages(spark, base)
+    assert rows.rdd.getNumPartitions() == 10
+    assert {tuple(r) for r in rows.collect()} == {
+        (s, t, n, 40 + s, n * (s >= 10)) for s in range(19) for t, n in ((1, 3), (2, 2))}
