@@ -155,8 +155,7 @@ def late_mark_entries(spark: SparkSession, base: str, days: int = 90) -> DataFra
 
 def student_standing_all_terms(spark: SparkSession, base: str, pass_mark: int = 50) -> DataFrame:
     """Standing of every student in every semester by the pass-count rule."""
-    rows = enrolments_in_courses(spark, base, "mark").filter(F.col("mark") >= 0)
-    counts = rows.groupBy("student", "semester").agg(
+    counts = term_marks(spark, base).groupBy("student", "semester").agg(
         F.count(F.lit(1)).alias("all_marks"), F.count_if(F.col("mark") >= pass_mark).alias("passes"))
     return counts.withColumn("standing", standing_rule(F.col("all_marks"), F.col("passes")))
 

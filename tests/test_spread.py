@@ -23,6 +23,13 @@ def test_enrolments_by_student(spark, base):
     assert rows.rdd.getNumPartitions() == 10 and rows.count() == 95
 
 
+def test_student_standing_all_terms(spark, base):
+    rows = records.student_standing_all_terms(spark, base)
+    assert rows.rdd.getNumPartitions() == 10
+    assert {tuple(r) for r in rows.collect()} == {
+        (s, t, n, n * (s >= 10), 1 if s >= 10 else 3) for s in range(19) for t, n in ((1, 3), (2, 2))}
+
+
 def test_student_term_averages(spark, base):
     rows = records.student_term_averages(spark, base)
     assert rows.rdd.getNumPartitions() == 10
