@@ -105,6 +105,7 @@ def test_genre_stream_counts_every_movie(spark, tmp_path):
     movies = read_table(spark, base, "movies")
     expected = charts.mention_counts(movies, "genres", "genre", "mentions").collect()
     _same(got, expected)
+    assert _batches(str(tmp_path / "out")) == 1
 
 
 def test_collection_stream_equals_batch(spark, tmp_path):
