@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.academic.common import enrolments_in_courses
+from quarry.session import written
 from quarry.sources.tables import read_dimension, read_table
 
 
@@ -73,14 +74,15 @@ def course_pass_predictor(spark: SparkSession, base: str, seed: int = 7) -> Data
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-    feats = student_history_features(spark, base).select(
+    # Fitting, testing and scoring each read the features, so they are computed once.
+    feats = written(student_history_features(spark, base).select(
         "student", "course", "mark",
         F.coalesce("prior_average", F.lit(-1.0)).alias("prior_average"),
         F.col("prior_marks").cast("double").alias("prior_marks"),
         F.coalesce("prior_pass_share", F.lit(-1.0)).alias("prior_pass_share"),
         F.coalesce("subject_pass_share", F.lit(-1.0)).alias("subject_pass_share"),
         F.coalesce(F.col("program").cast("string"), F.lit("none")).alias("program"),
-        (F.col("prior_average").isNull()).cast("double").alias("no_history"))
+        (F.col("prior_average").isNull()).cast("double").alias("no_history")), "features")
     labelled = feats.filter(F.col("mark") >= 0).withColumn("label", (F.col("mark") >= 50).cast("double"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="program", outputCol="program_ix", handleInvalid="keep"),

@@ -63,3 +63,8 @@ def test_standing_model(spark, base):
     majority = max(c["count"] for c in counts) / sum(c["count"] for c in counts)
     assert acc >= majority - 0.03
     assert df.filter(~F.col("predicted_standing").isin(1, 2, 3)).count() == 0
+
+
+def test_pass_predictor_scores_features_that_are_computed_once(spark):
+    files = models.course_pass_predictor(spark, os.path.join(data_root(), "sf0.001")).inputFiles()
+    assert files and all("-features-" in f for f in files)
