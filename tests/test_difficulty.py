@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from quarry.plans.academic import difficulty
 from quarry.plans.academic.difficulty import course_difficulty
+from quarry.session import written
 from quarry.sources.schemas import COURSE_ENROLMENTS
 
 
@@ -38,3 +40,18 @@ def test_expected_marks_solve_the_regression(spark, tmp_path):
 def test_equal_marks_and_no_marks(spark, tmp_path):
     assert {r.expected_mark for r in run(spark, tmp_path / "same", [(1, 1, 60), (2, 1, 60), (2, 2, 60)]).values()} == {60.0}
     assert run(spark, tmp_path / "none", [(1, 1, None)]) == {}
+
+
+def test_marks_are_dealt_out_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().toString())
+        return written(df, label)
+
+    monkeypatch.setattr(difficulty, "written", noted)
+    rng = np.random.default_rng(5)
+    marks = [(s, int(c), int(rng.integers(0, 101))) for s in range(40) for c in rng.choice(12, 4, replace=False)]
+    got = run(spark, tmp_path, marks)
+    assert {c: row.expected_mark for c, row in got.items()} == pytest.approx(expected(marks), abs=1e-6)
+    assert len(plans) > 4 and sum("partitioning(student" in plan for plan in plans) == 1
